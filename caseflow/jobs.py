@@ -9,9 +9,24 @@ when called and return the table they produced.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.plans import dates, outcomes, overview
+from caseflow.plans import approx, breakdowns, dates, feed, geography, models, outcomes, overview, quality
+from caseflow.schema import RAW_CASE_SCHEMA, UPDATE_SCHEMA
+from caseflow.sources.typed import parse_failure_counts, write_typed_cases
+from caseflow.storage import fresh_work_dir
+from caseflow.streaming import feed as stream_feed
+from caseflow.streaming import notifications as stream_notifications
+from caseflow.streaming.runner import (
+    read_keyed_result,
+    read_stream,
+    run_append,
+    run_complete,
+    run_keyed_updates,
+)
 from caseflow.sources.tables import (
     read_case_reports,
     read_case_updates,
@@ -45,8 +60,18 @@ def people_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loading -------------------------------------------------------------------
 
 def load_case_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed case table: ages as int, milestones as local timestamps."""
-    return type_line_list(cases_table(spark, data_dir))
+    """Write the typed case table and its parse-failure counts; return the written table.
+
+    Ages become int and milestones local timestamps; every line and every
+    other text is kept.  Each run writes a fresh folder under the session's
+    checkpoint folder and replaces nothing else.
+    """
+    raw = cases_table(spark, data_dir)
+    work = fresh_work_dir(spark, "load_case_line_list")
+    typed_path = os.path.join(work, "cases")
+    write_typed_cases(type_line_list(raw), typed_path)
+    parse_failure_counts(raw).write.mode("overwrite").parquet(os.path.join(work, "parse_failures"))
+    return spark.read.parquet(typed_path)
 
 
 # Overview job --------------------------------------------------------------
@@ -157,3 +182,286 @@ def recovered_patients_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deceased_patients_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.days_to_death(cases_table(spark, data_dir))
+
+
+# Breakdowns ----------------------------------------------------------------
+
+def cases_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.cases_with_status(cases_table(spark, data_dir))
+
+
+def cases_with_outcome_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.cases_with_outcome_text(cases_table(spark, data_dir))
+
+
+def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.top_cities(cases_table(spark, data_dir))
+
+
+def cases_by_case_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.cases_by_case_type(cases_table(spark, data_dir))
+
+
+def avg_age_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.avg_age_by_department(cases_table(spark, data_dir))
+
+
+def cases_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.cases_in_department(cases_table(spark, data_dir))
+
+
+def cases_by_department_and_care_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.cases_by_department_and_care_status(cases_table(spark, data_dir))
+
+
+def cases_by_health_and_care_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.cases_by_health_and_care_status(cases_table(spark, data_dir))
+
+
+def care_status_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.care_status_by_sex(cases_table(spark, data_dir))
+
+
+def case_fatality_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.case_fatality_by_department(cases_table(spark, data_dir))
+
+
+def case_fatality_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.case_fatality_by_age_band(cases_table(spark, data_dir))
+
+
+def age_sex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.age_sex_pyramid(cases_table(spark, data_dir))
+
+
+def ethnic_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.ethnic_share_by_department(cases_table(spark, data_dir))
+
+
+def ethnic_groups_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.ethnic_groups_by_department(cases_table(spark, data_dir))
+
+
+def recovery_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.recovery_period_counts(cases_table(spark, data_dir))
+
+
+def diagnosis_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.diagnosis_month_counts(cases_table(spark, data_dir))
+
+
+def monthly_cases_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.monthly_cases_by_department(cases_table(spark, data_dir))
+
+
+def recovery_days_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.recovery_days_by_department(cases_table(spark, data_dir))
+
+
+def median_recovery_days_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.median_recovery_days_by_age_band(cases_table(spark, data_dir))
+
+
+def days_to_death_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.days_to_death_by_age_band(cases_table(spark, data_dir))
+
+
+def reporting_delay_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.reporting_delay_by_department(cases_table(spark, data_dir))
+
+
+def daily_epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_epidemic_curve(cases_table(spark, data_dir))
+
+
+# Data quality --------------------------------------------------------------
+
+def duplicate_case_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_case_lines(cases_table(spark, data_dir))
+
+
+def conflicting_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_case_ids(cases_table(spark, data_dir))
+
+
+def case_id_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.case_id_summary(cases_table(spark, data_dir))
+
+
+def deduplicated_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the deduplicated line list to a fresh folder and return it."""
+    path = os.path.join(fresh_work_dir(spark, "deduplicated_line_list"), "cases")
+    quality.write_deduplicated_line_list(cases_table(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def milestone_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.milestone_text_audit(cases_table(spark, data_dir))
+
+
+def invalid_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_ages(cases_table(spark, data_dir))
+
+
+def milestone_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.milestone_order_violations(cases_table(spark, data_dir))
+
+
+def outcome_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.outcome_date_gaps(cases_table(spark, data_dir))
+
+
+def late_reported_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_reported_cases(cases_table(spark, data_dir))
+
+
+def unknown_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_city_codes(cases_table(spark, data_dir), municipalities_table(spark, data_dir))
+
+
+def department_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.department_spelling_variants(
+        cases_table(spark, data_dir), municipalities_table(spark, data_dir)
+    )
+
+
+def orphan_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_case_updates(updates_table(spark, data_dir), cases_table(spark, data_dir))
+
+
+# Geography -----------------------------------------------------------------
+
+def cases_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.cases_by_municipality(cases_table(spark, data_dir), municipalities_table(spark, data_dir))
+
+
+def incidence_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.incidence_by_department(
+        cases_table(spark, data_dir), municipalities_table(spark, data_dir)
+    )
+
+
+def growth_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.growth_rate_by_department(
+        cases_table(spark, data_dir), municipalities_table(spark, data_dir)
+    )
+
+
+# Change feed ---------------------------------------------------------------
+
+def apply_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current-state table and the quarantined changes; return the state."""
+    cases = cases_table(spark, data_dir, with_order=True)
+    paths = feed.publish_current_state(
+        cases, updates_table(spark, data_dir), fresh_work_dir(spark, "apply_case_updates")
+    )
+    return spark.read.parquet(paths["current_state"])
+
+
+def current_care_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.current_care_status_counts(
+        cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir)
+    )
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.status_transitions(
+        cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir)
+    )
+
+
+def hospitalised_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.hospitalised_by_department(
+        cases_table(spark, data_dir, with_order=True),
+        updates_table(spark, data_dir),
+        municipalities_table(spark, data_dir),
+    )
+
+
+# Approximate summaries -----------------------------------------------------
+
+def approx_distinct_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_case_ids(cases_table(spark, data_dir))
+
+
+def approx_distinct_cities_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_cities_by_department(cases_table(spark, data_dir))
+
+
+def approx_recovery_days_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_recovery_days_quartiles(cases_table(spark, data_dir))
+
+
+# Models --------------------------------------------------------------------
+
+def death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the death-risk model, save it and its hold-out evaluation, return the scores."""
+    work = fresh_work_dir(spark, "death_risk_model")
+    result = models.death_risk_model(
+        cases_table(spark, data_dir, with_order=True), model_path=os.path.join(work, "model")
+    )
+    result.evaluation.write.mode("overwrite").parquet(os.path.join(work, "evaluation"))
+    return result.scores
+
+
+def department_outcome_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.department_outcome_clusters(cases_table(spark, data_dir))
+
+
+# Streams -------------------------------------------------------------------
+
+def _stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    path = table_path(data_dir, name)
+    if os.path.isdir(path):
+        return read_stream(spark, path, schema)
+    return read_stream(spark, data_dir, schema, file_glob=os.path.basename(path))
+
+
+def _read_result(spark: SparkSession, path: str, stream: DataFrame) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], stream.schema)
+
+
+def daily_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the line list and count lines per notification date; return the final counts."""
+    work = fresh_work_dir(spark, "daily_notification_stream")
+    counts = stream_notifications.daily_notification_counts(
+        _stream_table(spark, data_dir, "case_reports", RAW_CASE_SCHEMA)
+    )
+    out = run_complete(counts, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
+    return _read_result(spark, out, counts)
+
+
+def windowed_notifications_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the line list into weekly counts closed after 21 days of lateness."""
+    work = fresh_work_dir(spark, "windowed_notifications_watermark")
+    weekly = stream_notifications.weekly_notifications(
+        _stream_table(spark, data_dir, "case_reports", RAW_CASE_SCHEMA)
+    )
+    out = run_append(weekly, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
+    return _read_result(spark, out, weekly)
+
+
+def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed and keep the latest status per case; return the final table."""
+    work = fresh_work_dir(spark, "latest_status_stream")
+    latest = stream_feed.latest_status_updates(
+        _stream_table(spark, data_dir, "case_updates", UPDATE_SCHEMA)
+    )
+    out = run_keyed_updates(latest, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
+    try:
+        return read_keyed_result(spark, out, ["case_id"])
+    except AnalysisException:
+        return spark.createDataFrame([], latest.schema)
+
+
+def status_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed and count distinct changes per date and status."""
+    work = fresh_work_dir(spark, "status_change_counts_stream")
+    counts = stream_feed.status_change_counts(
+        _stream_table(spark, data_dir, "case_updates", UPDATE_SCHEMA)
+    )
+    out = run_complete(counts, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
+    return _read_result(spark, out, counts)
