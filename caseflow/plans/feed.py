@@ -140,9 +140,3 @@ HOSPITALISED_BY_DEPARTMENT_SQL = (
     "FROM s JOIN municipalities m USING (city_code) "
     "WHERE s.care_status IN ('Hospital', 'Hospital UCI') GROUP BY m.department_name"
 )
-LATEST_STATUS_SQL = (
-    f"WITH {_LATEST}, n AS (SELECT case_id, COUNT(DISTINCT update_id) AS n_changes "
-    "FROM case_updates GROUP BY case_id) "
-    "SELECT u.case_id, u.care_status, u.health_status, u.published_at, u.update_id, n.n_changes "
-    "FROM u JOIN n USING (case_id)"
-)

@@ -49,3 +49,17 @@ def parse_failure_counts(raw: DataFrame) -> DataFrame:
 def write_typed_cases(typed: DataFrame, path: str) -> None:
     """Write the typed case table as Parquet, replacing any earlier version as a whole."""
     typed.write.mode("overwrite").parquet(path)
+
+
+def _timestamp_sql(column: str) -> str:
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+    return f"(CASE WHEN regexp_matches({column}, '{pattern}') THEN TRY_CAST({column} AS TIMESTAMP) END)"
+
+
+# Reference query (DuckDB SQL): the typed case table.
+TYPED_LINE_LIST_SQL = (
+    f"SELECT case_id, {_timestamp_sql('notified_at')} AS notified_at, city_code, city, department, "
+    "care_status, TRY_CAST(trunc(TRY_CAST(trim(age) AS DOUBLE)) AS INTEGER) AS age, sex, case_type, "
+    f"health_status, {_timestamp_sql('died_at')} AS died_at, {_timestamp_sql('diagnosed_at')} "
+    f"AS diagnosed_at, {_timestamp_sql('recovered_at')} AS recovered_at, ethnic_group FROM case_reports"
+)

@@ -40,3 +40,17 @@ def status_change_counts(changes: DataFrame) -> DataFrame:
     return unique.groupBy(
         F.to_date("published_at").alias("published_date"), "care_status"
     ).agg(F.count(F.lit(1)).alias("n_changes"))
+
+
+# Reference queries (DuckDB SQL): final results once the whole feed is read.
+LATEST_STATUS_SQL = (
+    "WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
+    "ORDER BY published_at DESC, update_id DESC) AS rn FROM case_updates) WHERE rn = 1), "
+    "n AS (SELECT case_id, COUNT(DISTINCT update_id) AS n_changes FROM case_updates GROUP BY case_id) "
+    "SELECT u.case_id, u.care_status, u.health_status, u.published_at, u.update_id, n.n_changes "
+    "FROM u JOIN n USING (case_id)"
+)
+STATUS_CHANGE_COUNTS_SQL = (
+    "SELECT CAST(published_at AS DATE) AS published_date, care_status, "
+    "COUNT(DISTINCT update_id) AS n_changes FROM case_updates GROUP BY ALL"
+)
