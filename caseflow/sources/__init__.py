@@ -4,6 +4,7 @@ from caseflow.sources.csv import (
     inferred_schema,
     load_line_list_csv,
     read_csv_header,
+    read_line_list_csv,
     write_line_list_csv,
 )
 from caseflow.sources.inline import inline_table
@@ -27,6 +28,7 @@ __all__ = [
     "read_case_reports",
     "read_case_updates",
     "read_csv_header",
+    "read_line_list_csv",
     "read_municipalities",
     "read_people",
     "table_path",

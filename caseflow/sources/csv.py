@@ -89,21 +89,13 @@ def _typed(column: str, text: F.Column) -> F.Column:
     return text
 
 
-def load_line_list_csv(
-    spark: SparkSession,
-    path: str,
-    header_map: dict[str, str] = SOURCE_HEADERS,
-    *,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Load the published CSV into the typed case table.
+def _raw(column: str, text: F.Column) -> F.Column:
+    if column in ("case_id", "city_code"):
+        return F.trim(text).try_cast("bigint")
+    return text
 
-    Headers are matched to ``header_map`` after trimming and case-folding; a
-    missing or ambiguous mapped header raises an error naming it.  Columns not
-    in the map pass through as text under their header.  Empty fields read as
-    null.  ``multi_line`` allows quoted line breaks but makes each file a
-    single task, so leave it off for large exports.
-    """
+
+def _read_bound(spark, path, header_map, multi_line, convert) -> DataFrame:
     header = read_csv_header(spark, path)
     bound = _bind_headers(header, header_map)
     positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
@@ -116,12 +108,46 @@ def load_line_list_csv(
         .csv(path)
     )
     ordered = [c for c in CASE_COLUMNS if c in bound] + [c for c in bound if c not in CASE_COLUMNS]
-    known = [_typed(c, F.col(f"_c{bound[c]}")).alias(c) for c in ordered]
+    known = [convert(c, F.col(f"_c{bound[c]}")).alias(c) for c in ordered]
     used = set(bound.values())
     extra = [F.col(f"_c{i}").alias(header[i]) for i in range(len(header)) if i not in used]
     return text.select(*known, *extra)
 
 
+def read_line_list_csv(
+    spark: SparkSession,
+    path: str,
+    header_map: dict[str, str] = SOURCE_HEADERS,
+    *,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read the published CSV as the raw line list: canonical names, values as text.
+
+    Ids become bigint; every other value stays text, so all reports run on
+    the result exactly as on the Parquet line list.  Headers are bound as in
+    ``load_line_list_csv``.
+    """
+    return _read_bound(spark, path, header_map, multi_line, _raw)
+
+
+def load_line_list_csv(
+    spark: SparkSession,
+    path: str,
+    header_map: dict[str, str] = SOURCE_HEADERS,
+    *,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Load the published CSV into the typed case table.
+
+    Headers are matched to ``header_map`` after trimming and case-folding; a
+    missing or ambiguous mapped header raises an error naming it.  Columns not
+    in the map pass through as text under their header.  Empty fields read as
+    null.  ``multi_line`` allows quoted line breaks but makes each file a
+    single task, so leave it off for large exports.
+    """
+    return _read_bound(spark, path, header_map, multi_line, _typed)
+
+
 _SCHEMA_REPORT = T.StructType(
     [
         T.StructField("ordinal", T.IntegerType(), False),
