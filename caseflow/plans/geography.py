@@ -62,12 +62,13 @@ def growth_rate_by_department(
     days D-n+1..D, ``growth_rate`` is the least-squares slope of ln(1 + c_t)
     on t, c_t being the department's lines on day t.  Days without lines
     contribute ln(1) = 0, so the slope sums only over days that have lines:
-    slope = sum((t - mean_t) * ln(1 + c_t)) / sum((t - mean_t)^2).
+    slope = sum((t - mean_t) * ln(1 + c_t)) / sum((t - mean_t)^2).  Slopes that
+    are zero in exact arithmetic come out as exactly 0, so they get no doubling time.
     D is a scalar subquery, evaluated once inside the plan.
     """
     n = window_days
-    mean_t = (n - 1) / 2.0
-    sxx = n * (n * n - 1) / 12.0
+    # sum((t - mean_t)^2) over t = 0..n-1, doubled to match the integer weights below.
+    sxx2 = n * (n * n - 1) / 6.0
     days = cases.select("city_code", leading_date("notified_at").alias("day")).where(
         F.col("day").isNotNull()
     )
@@ -81,9 +82,16 @@ def growth_rate_by_department(
     )
     located = per_code_day.join(municipalities.select("city_code", "department_name"), "city_code")
     per_department_day = located.groupBy("department_name", "t").agg(F.sum("c").alias("c"))
-    per_department = per_department_day.groupBy("department_name").agg(
-        F.sum("c").alias("n_window"),
-        (F.sum((F.col("t") - F.lit(mean_t)) * F.log1p("c")) / F.lit(sxx)).alias("growth_rate"),
+    # Weight each distinct daily count by the integer sum of 2 * (t - mean_t) over its days:
+    # a count seen symmetrically around the middle of the window cancels exactly, so a
+    # flat curve gives a slope of exactly 0 rather than rounding noise.
+    per_count = per_department_day.groupBy("department_name", "c").agg(
+        F.sum(F.lit(2) * F.col("t") - F.lit(n - 1)).alias("w"),
+        F.count(F.lit(1)).alias("n_days"),
+    )
+    per_department = per_count.groupBy("department_name").agg(
+        F.sum(F.col("c") * F.col("n_days")).alias("n_window"),
+        (F.sum(F.col("w") * F.log1p("c")) / F.lit(sxx2)).alias("growth_rate"),
     )
     departments = municipalities.select("department_name").distinct()
     result = departments.join(per_department, "department_name", "left")
@@ -119,9 +127,10 @@ GROWTH_RATE_BY_DEPARTMENT_SQL = (
     "FROM l JOIN municipalities m USING (city_code), dmax "
     "WHERE dmax.d - l.day BETWEEN 0 AND 27 GROUP BY ALL), "
     "g AS (SELECT deps.department_name, t.t, COALESCE(c.c, 0) AS c FROM deps CROSS JOIN t "
-    "LEFT JOIN c ON c.department_name = deps.department_name AND c.t = t.t) "
-    "SELECT department_name, CAST(SUM(c) AS BIGINT) AS n_window, "
-    "regr_slope(ln(1 + c), t) AS growth_rate, "
-    "CASE WHEN regr_slope(ln(1 + c), t) > 0 THEN ln(2) / regr_slope(ln(1 + c), t) END AS doubling_days "
-    "FROM g GROUP BY department_name"
+    "LEFT JOIN c ON c.department_name = deps.department_name AND c.t = t.t), "
+    "s AS (SELECT department_name, CAST(SUM(c) AS BIGINT) AS n_window, "
+    "CASE WHEN abs(regr_slope(ln(1 + c), t)) < 1e-12 THEN 0.0 ELSE regr_slope(ln(1 + c), t) END AS slope "
+    "FROM g GROUP BY department_name) "
+    "SELECT department_name, n_window, slope AS growth_rate, "
+    "CASE WHEN slope > 0 THEN ln(2) / slope END AS doubling_days FROM s"
 )
