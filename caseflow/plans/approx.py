@@ -1,8 +1,11 @@
 """Approximate summaries for very large line lists.
 
-Distinct counts use HyperLogLog++ sketches and quantiles the Greenwald-Khanna
-summary that Spark merges across tasks, so memory stays constant per group
-however many lines it has.
+Distinct counts use Spark's built-in HyperLogLog sketches (the Apache
+DataSketches implementation): a sketch keeps the exact set of hashed values
+while it is small and switches to a fixed-size HLL array as it grows, so
+small groups are counted exactly and large ones within a fraction of a
+percent.  Quantiles use the Greenwald-Khanna summary.  Sketches are merged
+across tasks, so memory per group stays bounded however many lines it has.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from caseflow.functions.parsing import milestone_date
 from caseflow.operators.cohorts import with_status
 from caseflow.schema import RECOVERED
 
-# Relative standard deviations of the sketches: allowed errors of 2% and 5%
-# are four to five standard deviations away.
-CASE_ID_RSD = 0.005
-CITY_RSD = 0.01
+# Sketch sizes (log2 of the number of buckets).  Relative standard errors are
+# about 1.04 / sqrt(2**lg): 0.2% for case ids, 0.8% for large city sets, far
+# inside allowed errors of 2% and 5%.
+CASE_ID_SKETCH_LG = 18
+CITY_SKETCH_LG = 14
 # Rank accuracy of the quantile summary: ranks within 1/10000 of the count.
 QUANTILE_ACCURACY = 10000
 
@@ -26,14 +30,16 @@ def approx_distinct_case_ids(cases: DataFrame) -> DataFrame:
     """Exact line count and estimated distinct case ids (within 2%)."""
     return cases.agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("case_id", CASE_ID_RSD).alias("n_case_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("case_id", CASE_ID_SKETCH_LG)).alias("n_case_ids"),
     )
 
 
 def approx_distinct_cities_by_department(cases: DataFrame) -> DataFrame:
     """Estimated distinct typed city names per department value (within 5%)."""
     return cases.groupBy("department").agg(
-        F.approx_count_distinct("city", CITY_RSD).alias("n_cities")
+        F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg("city", CITY_SKETCH_LG)), F.lit(0)
+        ).alias("n_cities")
     )
 
 

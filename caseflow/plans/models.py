@@ -22,6 +22,11 @@ from caseflow.operators.lines import last_line_per_case
 from caseflow.schema import DECEASED, RECOVERED
 
 
+_RISK_INPUTS = ["age_value", "age_squared", "sex_code", "department_text"]
+# Weighted training rows per partition.
+_ROWS_PER_TRAINING_PARTITION = 200_000
+
+
 def _risk_features(df: DataFrame) -> DataFrame:
     age = age_years("age")
     return df.select(
@@ -33,10 +38,28 @@ def _risk_features(df: DataFrame) -> DataFrame:
     ).where(F.col("age_value").isNotNull())
 
 
+def _weighted(lines: DataFrame) -> DataFrame:
+    """Collapse lines with equal features, label and fold into one row weighted by their count.
+
+    The likelihood of a weighted row equals that of its lines, so the fitted
+    model is the same, but each training iteration reads a table bounded by
+    the number of distinct (age, sex, department, label) combinations rather
+    than the number of lines.
+    """
+    return lines.groupBy(*_RISK_INPUTS, "label", "held_out").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+
+
 def _risk_pipeline() -> Pipeline:
     indexers = [
         StringIndexer(inputCol="sex_code", outputCol="sex_index", handleInvalid="keep"),
-        StringIndexer(inputCol="department_text", outputCol="department_index", handleInvalid="keep"),
+        StringIndexer(
+            inputCol="department_text",
+            outputCol="department_index",
+            handleInvalid="keep",
+            stringOrderType="alphabetAsc",
+        ),
     ]
     encoder = OneHotEncoder(
         inputCols=["sex_index", "department_index"],
@@ -47,7 +70,7 @@ def _risk_pipeline() -> Pipeline:
         inputCols=["age_value", "age_squared", "sex_vector", "department_vector"], outputCol="features"
     )
     classifier = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=100, regParam=0.0
+        featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.0
     )
     return Pipeline(stages=[*indexers, encoder, assembler, classifier])
 
@@ -80,27 +103,45 @@ def death_risk_model(
     death share on the held-out lines.  Scores: one row per distinct case id
     whose last line has an age, scored from that line.  ``cases`` must carry
     ``_line_order``.  With ``model_path`` the fitted pipeline is saved there.
+
+    Training and evaluation run on lines collapsed to weighted feature
+    combinations (see ``_weighted``); only scoring touches every case.
     """
     status = F.col("care_status")
-    closed = _risk_features(cases.where(status.isin(RECOVERED, DECEASED))).withColumn(
-        "label", (status == DECEASED).cast("double")
+    closed = _risk_features(cases.where(status.isin(RECOVERED, DECEASED))).select(
+        *_RISK_INPUTS,
+        (status == DECEASED).cast("double").alias("label"),
+        _is_held_out(seed, folds).alias("held_out"),
     )
-    held_out = _is_held_out(seed, folds)
-    model = _risk_pipeline().fit(closed.where(~held_out))
-    if model_path:
-        model.write().overwrite().save(model_path)
-
-    probability = vector_to_array("probability")[1]
-    tested = model.transform(closed.where(held_out))
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
-    ).evaluate(tested)
-    summary = tested.agg(
-        F.count(F.lit(1)).alias("n_held_out"),
-        F.avg(probability).alias("mean_death_probability"),
-        F.avg("label").alias("observed_death_share"),
+    # One pass over the line list builds both the training and the hold-out rows;
+    # every pipeline stage and every optimiser iteration then reads this small table.
+    cached = _weighted(closed).persist()
+    try:
+        # Each optimiser iteration is a job over this table; size its partitions by
+        # its measured row count instead of the shuffle default.
+        weighted = cached.coalesce(max(1, -(-cached.count() // _ROWS_PER_TRAINING_PARTITION)))
+        model = _risk_pipeline().fit(weighted.where(~F.col("held_out")))
+        if model_path:
+            model.write().overwrite().save(model_path)
+        probability = vector_to_array("probability")[1]
+        tested = model.transform(weighted.where(F.col("held_out")))
+        auc = BinaryClassificationEvaluator(
+            rawPredictionCol="rawPrediction", labelCol="label", weightCol="weight", metricName="areaUnderROC"
+        ).evaluate(tested)
+        weight = F.col("weight")
+        summary = tested.agg(
+            F.sum(weight).cast("bigint").alias("n_held_out"),
+            (F.sum(probability * weight) / F.sum(weight)).alias("mean_death_probability"),
+            (F.sum(F.col("label") * weight) / F.sum(weight)).alias("observed_death_share"),
+        ).first()
+    finally:
+        cached.unpersist()
+    spark = cases.sparkSession
+    evaluation = spark.createDataFrame(
+        [(summary.n_held_out, summary.mean_death_probability, summary.observed_death_share, auc)],
+        "n_held_out bigint, mean_death_probability double, observed_death_share double, "
+        "area_under_roc double",
     )
-    evaluation = summary.withColumn("area_under_roc", F.lit(auc))
 
     last = last_line_per_case(cases, ["age", "sex", "department"])
     scored = model.transform(_risk_features(last))
@@ -143,7 +184,8 @@ def department_outcome_clusters(cases: DataFrame, k: int = 4, seed: int = 7) ->
     per department value.  Missing profile values (no parsed age, no recovery
     with dates) count as 0.  Output: the profile columns plus ``cluster``.
     """
-    profiles = department_profiles(cases).na.fill(0.0, subset=_PROFILE_FEATURES)
+    # One row per department value: small, and read by every k-means pass, so keep it.
+    profiles = department_profiles(cases).na.fill(0.0, subset=_PROFILE_FEATURES).persist()
     assembler = VectorAssembler(inputCols=_PROFILE_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)
