@@ -14,7 +14,18 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.plans import approx, breakdowns, dates, feed, geography, models, outcomes, overview, quality
+from caseflow.plans import (
+    approx,
+    breakdowns,
+    columns,
+    dates,
+    feed,
+    geography,
+    models,
+    outcomes,
+    overview,
+    quality,
+)
 from caseflow.schema import RAW_CASE_SCHEMA, UPDATE_SCHEMA
 from caseflow.sources.typed import parse_failure_counts, write_typed_cases
 from caseflow.storage import fresh_work_dir
@@ -465,3 +476,45 @@ def status_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     )
     out = run_complete(counts, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
     return _read_result(spark, out, counts)
+
+
+# Single operators over the whole line list ----------------------------------
+
+def selected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.selected_columns(cases_table(spark, data_dir))
+
+
+def renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.renamed_columns(cases_table(spark, data_dir))
+
+
+def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.derived_columns(cases_table(spark, data_dir))
+
+
+def dropped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.dropped_columns(cases_table(spark, data_dir))
+
+
+def parsed_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.parsed_ages(cases_table(spark, data_dir))
+
+
+def diagnosis_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.diagnosis_dates(cases_table(spark, data_dir))
+
+
+def upper_sex_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.upper_sex_codes(cases_table(spark, data_dir))
+
+
+def recovery_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.recovery_labels(cases_table(spark, data_dir))
+
+
+def recovery_period_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.recovery_period_texts(cases_table(spark, data_dir))
+
+
+def sorted_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.sorted_department_counts(cases_table(spark, data_dir))
