@@ -97,23 +97,21 @@ def invalid_ages(cases: DataFrame) -> DataFrame:
 def milestone_order_violations(cases: DataFrame) -> DataFrame:
     """Lines whose recovery or death date lies before their diagnosis date.
 
-    Both checks come from one pass: each line yields the checks it fails.
+    Both checks come from one pass: each line yields one candidate row per
+    check (a generator compiled with the scan) and only failing ones are kept.
     """
-    diagnosis = milestone_date("diagnosed_at")
-    checks = F.array(
-        F.struct(
-            F.lit("recovery_before_diagnosis").alias("check"),
-            diagnosis.alias("diagnosis_date"),
-            milestone_date("recovered_at").alias("end_date"),
-        ),
-        F.struct(
-            F.lit("death_before_diagnosis").alias("check"),
-            diagnosis.alias("diagnosis_date"),
-            milestone_date("died_at").alias("end_date"),
-        ),
+    dated = cases.select(
+        "case_id",
+        milestone_date("diagnosed_at").alias("diagnosis_date"),
+        milestone_date("recovered_at").alias("recovery_date"),
+        milestone_date("died_at").alias("death_date"),
     )
-    failed = F.filter(checks, lambda c: c["end_date"] < c["diagnosis_date"])
-    return cases.select("case_id", F.inline(failed))
+    checks = dated.selectExpr(
+        "case_id",
+        "stack(2, 'recovery_before_diagnosis', diagnosis_date, recovery_date, "
+        "'death_before_diagnosis', diagnosis_date, death_date) AS (check, diagnosis_date, end_date)",
+    )
+    return checks.where(F.col("end_date") < F.col("diagnosis_date"))
 
 
 def outcome_date_gaps(cases: DataFrame) -> DataFrame:
