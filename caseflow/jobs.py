@@ -265,6 +265,10 @@ def monthly_cases_by_department(spark: SparkSession, data_dir: str) -> DataFrame
     return breakdowns.monthly_cases_by_department(cases_table(spark, data_dir))
 
 
+def weekly_cases_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.weekly_cases_by_department(cases_table(spark, data_dir))
+
+
 def recovery_days_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.recovery_days_by_department(cases_table(spark, data_dir))
 
@@ -369,6 +373,10 @@ def apply_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["current_state"])
 
 
+def care_status_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.care_status_at_cutoff(cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir))
+
+
 def current_care_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.current_care_status_counts(
         cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir)

@@ -37,7 +37,10 @@ def latest_change(updates: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def current_state(
-    cases: DataFrame, updates: DataFrame, extra_line_columns: list[str] | None = None
+    cases: DataFrame,
+    updates: DataFrame,
+    extra_line_columns: list[str] | None = None,
+    as_of=None,
 ) -> DataFrame:
     """One row per distinct case id of the line list with its current state.
 
@@ -53,6 +56,8 @@ def current_state(
     """
     extra = extra_line_columns or []
     base = last_line_per_case(cases, STATE_COLUMNS + extra)
+    if as_of is not None:
+        updates = updates.where(F.col("published_at") < F.lit(as_of).cast("timestamp_ntz"))
     latest = latest_change(updates).select(
         "case_id",
         *[F.col(c).alias(f"_new_{c}") for c in STATE_COLUMNS],

@@ -125,6 +125,12 @@ def monthly_cases_by_department(cases: DataFrame) -> DataFrame:
     return count_by(cases, month, "department")
 
 
+def weekly_cases_by_department(cases: DataFrame) -> DataFrame:
+    """Newly notified lines per notification week (its Monday) and department."""
+    week = F.date_trunc("week", leading_date("notified_at")).cast("date").alias("week_start")
+    return count_by(cases, week, "department")
+
+
 def recovery_days_by_department(cases: DataFrame) -> DataFrame:
     """Per department: recovered lines with known duration, mean, min and max days."""
     recovered = with_status(cases, RECOVERED).select(
@@ -277,6 +283,10 @@ MONTHLY_CASES_BY_DEPARTMENT_SQL = (
     f"SELECT CAST(date_trunc('month', {_NOTIFIED}) AS DATE) AS month, department, "
     "COUNT(*) AS n_cases FROM case_reports GROUP BY ALL"
 )
+WEEKLY_CASES_BY_DEPARTMENT_SQL = (
+    f"SELECT CAST(date_trunc('week', {_NOTIFIED}) AS DATE) AS week_start, department, "
+    "COUNT(*) AS n_cases FROM case_reports GROUP BY ALL"
+)
 RECOVERY_DAYS_BY_DEPARTMENT_SQL = (
     f"WITH r AS (SELECT department, CAST({_REC} - {_DIAG} AS INTEGER) AS days FROM case_reports "
     "WHERE care_status = 'Recuperado') "

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.parsing import leading_date
 from caseflow.operators.aggregates import count_by
 from caseflow.operators.feed import current_state, latest_change, orphan_changes
 from caseflow.operators.lines import last_line_per_case
@@ -48,6 +49,29 @@ def publish_current_state(cases: DataFrame, updates: DataFrame, out_dir: str) ->
     return paths
 
 
+def care_status_as_of(cases: DataFrame, updates: DataFrame, as_of) -> DataFrame:
+    """Cases per care status as the feed described them just before ``as_of``.
+
+    Changes published at or after ``as_of`` are ignored; the filter reaches
+    the feed's scan.  Cases without an earlier change keep their reported
+    status.
+    """
+    return count_by(current_state(cases, updates, as_of=as_of), "care_status")
+
+
+def care_status_at_cutoff(cases: DataFrame, updates: DataFrame) -> DataFrame:
+    """Cases per care status at the line list's cut-off.
+
+    The cut-off is the start of the day after the latest notification date in
+    the line list: the moment the snapshot was taken.  Changes published later
+    are left out, so the counts describe the snapshot, not today.  The cut-off
+    is a scalar subquery evaluated inside the plan.
+    """
+    last_day = cases.agg(F.max(leading_date("notified_at")))
+    cutoff = F.date_add(last_day.scalar(), 1).cast("timestamp_ntz")
+    return care_status_as_of(cases, updates, cutoff)
+
+
 def current_care_status_counts(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """Cases per current care status."""
     return count_by(current_state(cases, updates), "care_status")
@@ -128,6 +152,16 @@ APPLY_CASE_UPDATES_SQL = (
     _STATE + "SELECT case_id, care_status, health_status, recovered_at, died_at, update_id, "
     "updated_at FROM s"
 )
+CARE_STATUS_AT_CUTOFF_SQL = (
+    f"WITH {_LAST_LINE}, "
+    "cut AS (SELECT CAST(MAX(CASE WHEN regexp_matches(notified_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(substr(notified_at, 1, 10) AS DATE) END) + 1 AS TIMESTAMP) AS t FROM case_reports), "
+    "u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
+    "ORDER BY published_at DESC, update_id DESC) AS rn FROM case_updates, cut "
+    "WHERE published_at < cut.t) WHERE rn = 1) "
+    "SELECT CASE WHEN u.update_id IS NOT NULL THEN u.care_status ELSE l.care_status END AS care_status, "
+    "COUNT(*) AS n_cases FROM l LEFT JOIN u USING (case_id) GROUP BY 1"
+)
 CURRENT_CARE_STATUS_COUNTS_SQL = (
     _STATE + "SELECT care_status, COUNT(*) AS n_cases FROM s GROUP BY care_status"
 )
