@@ -85,6 +85,41 @@ def load_case_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(typed_path)
 
 
+# Whole jobs with every output ---------------------------------------------
+
+def _write_outputs(outputs: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    paths = {}
+    for name, df in outputs.items():
+        paths[name] = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
+def run_overview_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The overview job end to end: overview figures, preview of the first 20
+    lines by case id, the columns and types read, gender labels of the people
+    table and the top-20 department ranking, each written under ``out_dir``."""
+    outputs = overview.overview_outputs(cases_table(spark, data_dir), people_table(spark, data_dir))
+    return _write_outputs(outputs, out_dir)
+
+
+def run_dates_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The dates job end to end: case dates, month labels, date parts and periods."""
+    outputs = dates.dates_outputs(cases_table(spark, data_dir))
+    outputs["case_dates_report"] = dates.case_dates_report(cases_table(spark, data_dir))
+    return _write_outputs(outputs, out_dir)
+
+
+def run_recovered_patients_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The recovered-patients job end to end: durations, recovered count, cases per sex."""
+    return _write_outputs(outcomes.recovered_patients_outputs(cases_table(spark, data_dir)), out_dir)
+
+
+def run_deceased_patients_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The deceased-patients job end to end: durations and deceased count."""
+    return _write_outputs(outcomes.deceased_patients_outputs(cases_table(spark, data_dir)), out_dir)
+
+
 # Overview job --------------------------------------------------------------
 
 def covid_overview(spark: SparkSession, data_dir: str) -> DataFrame:

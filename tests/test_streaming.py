@@ -117,3 +117,26 @@ def test_weekly_windows_close_and_drop_late_lines(spark, sf0001, tmp_path):
     cases = spark.read.parquet(table_path(sf0001, "case_reports"))
     total = cases.where(leading_date("notified_at").isNotNull()).count()
     assert 0 < weeks.agg(F.sum("n_cases")).first()[0] <= total
+
+
+def test_weekly_windows_equal_exact_counts_when_read_at_once(spark, sf0001, tmp_path):
+    """One micro-batch drops nothing: every closed week holds its exact count."""
+    src = str(tmp_path / "lines")
+    _publish(_split(table_path(sf0001, "case_reports"), src, 1))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    run_append(weekly_notifications(read_stream(spark, src, RAW_CASE_SCHEMA), lateness="21 days"), out, ckpt)
+    got = {r.week_start: r.n_cases for r in spark.read.parquet(out).collect()}
+    cases = spark.read.parquet(table_path(sf0001, "case_reports"))
+    days = cases.select(leading_date("notified_at").alias("d")).where("d IS NOT NULL")
+    last = days.agg(F.max("d")).first()[0]
+    exact = {
+        r.week_start: r.n
+        for r in days.groupBy(F.date_trunc("week", "d").cast("date").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    import datetime as dt
+
+    closed = {w for w in exact if w + dt.timedelta(days=7) <= last - dt.timedelta(days=21)}
+    assert closed and closed <= set(got)
+    assert {w: got[w] for w in closed} == {w: exact[w] for w in closed}
