@@ -3,7 +3,7 @@
 The folder holds one Parquet table per name: ``case_reports``,
 ``case_updates``, ``municipalities`` and ``people``.  Each job reads what it
 needs and returns its main result as a lazy DataFrame; nothing is collected.
-Jobs whose contract includes writing, streaming or training do that work
+Jobs whose purpose includes writing, streaming or training do that work
 when called and return the table they produced.
 """
 

@@ -214,7 +214,7 @@ def daily_epidemic_curve(cases: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_cases", F.sum("new_cases").over(running))
 
 
-# Reference queries (DuckDB SQL).
+# Expected-result queries (DuckDB SQL).
 _AGE = age_sql()
 _DIAG = date_sql("diagnosed_at")
 _REC = date_sql("recovered_at")

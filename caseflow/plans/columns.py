@@ -83,7 +83,7 @@ def sorted_department_counts(cases: DataFrame) -> DataFrame:
     return count_by(cases, "department").orderBy(F.desc("n_cases"), F.asc_nulls_last("department"))
 
 
-# Reference queries (DuckDB SQL).
+# Expected-result queries (DuckDB SQL).
 SELECTED_COLUMNS_SQL = "SELECT case_id, care_status, diagnosed_at, recovered_at FROM case_reports"
 RENAMED_COLUMNS_SQL = (
     "SELECT case_id, care_status, diagnosed_at AS diagnosis_text, recovered_at AS recovery_text "

@@ -97,7 +97,7 @@ _DATES_CTE = (
     "FROM case_reports) "
 )
 
-# Reference queries (DuckDB SQL).
+# Expected-result queries (DuckDB SQL).
 CASE_DATES_SQL = _DATES_CTE + "SELECT * FROM d"
 CASE_MONTH_LABELS_SQL = _DATES_CTE + (
     "SELECT *, strftime(diagnosis_date, '%B') AS diagnosis_month_name, "

@@ -145,7 +145,7 @@ _STATE = (
     "FROM l LEFT JOIN u USING (case_id)) "
 )
 
-# Reference queries (DuckDB SQL).  They need the line list's row order, so
+# Expected-result queries (DuckDB SQL).  They need the line list's row order, so
 # they read ``case_reports_ordered``: the line list read with DuckDB's
 # ``file_row_number = true``, which adds each line's position in its file.
 APPLY_CASE_UPDATES_SQL = (

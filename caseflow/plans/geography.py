@@ -104,7 +104,7 @@ def growth_rate_by_department(
     )
 
 
-# Reference queries (DuckDB SQL).
+# Expected-result queries (DuckDB SQL).
 CASES_BY_MUNICIPALITY_SQL = (
     "SELECT m.city_code, m.city_name, m.department_name, COUNT(c.city_code) AS n_cases "
     "FROM municipalities m LEFT JOIN case_reports c ON c.city_code = m.city_code "

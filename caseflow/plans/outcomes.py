@@ -72,7 +72,7 @@ def _duration_sql(status: str, end_column: str, end_name: str, days_name: str) -
     )
 
 
-# Reference queries (DuckDB SQL).
+# Expected-result queries (DuckDB SQL).
 RECOVERED_COUNT_SQL = "SELECT COUNT(*) AS n_cases FROM case_reports WHERE care_status = 'Recuperado'"
 DECEASED_COUNT_SQL = "SELECT COUNT(*) AS n_cases FROM case_reports WHERE care_status = 'Fallecido'"
 RECOVERY_DAYS_SQL = _duration_sql("Recuperado", "recovered_at", "recovery_date", "recovery_days")

@@ -160,7 +160,7 @@ def overview_outputs(cases: DataFrame, people: DataFrame, k: int = 20, n: int =
     }
 
 
-# Reference queries (DuckDB SQL over the tables registered under their names).
+# Expected-result queries (DuckDB SQL over the tables registered under their names).
 TOTAL_CASES_SQL = "SELECT COUNT(*) AS n_cases FROM case_reports"
 CASES_BY_HEALTH_STATUS_SQL = (
     "SELECT health_status, COUNT(*) AS n_cases FROM case_reports GROUP BY health_status"

@@ -195,7 +195,7 @@ def orphan_case_updates(updates: DataFrame, cases: DataFrame) -> DataFrame:
     return orphan_changes(updates, cases).select("update_id", "case_id", "published_at", "care_status")
 
 
-# Reference queries (DuckDB SQL).
+# Expected-result queries (DuckDB SQL).
 DUPLICATE_CASE_LINES_SQL = (
     f"SELECT case_id, COUNT(*) AS n_copies FROM case_reports GROUP BY {CASE_COLUMN_LIST} "
     "HAVING COUNT(*) >= 2"

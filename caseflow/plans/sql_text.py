@@ -1,4 +1,4 @@
-"""SQL fragments that state the parsing rules in DuckDB, for the reference queries.
+"""SQL fragments that state the parsing rules in DuckDB, for the expected-result queries.
 
 They mirror ``caseflow.functions.parsing``: an age is the trimmed text read as
 a number and truncated toward zero; a milestone date is a valid yyyy-MM-dd at

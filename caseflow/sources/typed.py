@@ -56,7 +56,7 @@ def _timestamp_sql(column: str) -> str:
     return f"(CASE WHEN regexp_matches({column}, '{pattern}') THEN TRY_CAST({column} AS TIMESTAMP) END)"
 
 
-# Reference query (DuckDB SQL): the typed case table.
+# Expected-result query (DuckDB SQL): the typed case table.
 TYPED_LINE_LIST_SQL = (
     f"SELECT case_id, {_timestamp_sql('notified_at')} AS notified_at, city_code, city, department, "
     "care_status, TRY_CAST(trunc(TRY_CAST(trim(age) AS DOUBLE)) AS INTEGER) AS age, sex, case_type, "

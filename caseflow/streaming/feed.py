@@ -42,7 +42,7 @@ def status_change_counts(changes: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_changes"))
 
 
-# Reference queries (DuckDB SQL): final results once the whole feed is read.
+# Expected-result queries (DuckDB SQL): final results once the whole feed is read.
 LATEST_STATUS_SQL = (
     "WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
     "ORDER BY published_at DESC, update_id DESC) AS rn FROM case_updates) WHERE rn = 1), "

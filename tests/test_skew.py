@@ -3,7 +3,7 @@
 The table is the sf0.001 line list plus copies of one of its lines (and
 corrected copies with another care status) appended at the end, and a change
 feed with many changes for that case.  Results must still match the
-reference SQL exactly.
+expected-result SQL exactly.
 """
 
 from __future__ import annotations
