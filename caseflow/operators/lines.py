@@ -36,16 +36,21 @@ def conflicting_case_ids(df: DataFrame) -> DataFrame:
     case id repeated millions of times costs one row per version.
     """
     versions = line_copies(df, "n_copies")
-    per_case = versions.groupBy("case_id").agg(
-        F.sum("n_copies").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_versions"),
-        (
-            F.count_distinct("care_status")
-            + F.max(F.col("care_status").isNull().cast("int"))
-        ).alias("n_care_statuses"),
+    per_status = versions.groupBy("case_id", "care_status").agg(
+        F.sum("n_copies").alias("n_lines"), F.count(F.lit(1)).alias("n_versions")
+    )
+    # One row per (case id, care status) group, null included, so counting rows
+    # counts distinct statuses with null as a value of its own.
+    per_case = per_status.groupBy("case_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_versions").alias("n_versions"),
+        F.count(F.lit(1)).alias("n_care_statuses"),
     )
     return per_case.where(F.col("n_versions") >= 2).select(
-        "case_id", "n_lines", "n_versions", F.col("n_care_statuses").cast("bigint")
+        "case_id",
+        F.col("n_lines").cast("bigint"),
+        F.col("n_versions").cast("bigint"),
+        "n_care_statuses",
     )
 
 
