@@ -140,3 +140,33 @@ def test_weekly_windows_equal_exact_counts_when_read_at_once(spark, sf0001, tmp_
     closed = {w for w in exact if w + dt.timedelta(days=7) <= last - dt.timedelta(days=21)}
     assert closed and closed <= set(got)
     assert {w: got[w] for w in closed} == {w: exact[w] for w in closed}
+
+
+def test_watermark_drops_only_lines_later_than_the_allowance(spark, tmp_path):
+    """Made-up lines in two files: the second brings one line within and one beyond the allowance."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    src = tmp_path / "lines"
+    src.mkdir()
+
+    def write(name, days):
+        rows = {c: [None] * len(days) for c in RAW_CASE_SCHEMA.fieldNames()}
+        rows["case_id"] = list(range(len(days)))
+        rows["city_code"] = [1] * len(days)
+        rows["notified_at"] = [f"{d.isoformat()}T00:00:00.000" for d in days]
+        table = pa.table(rows, schema=pa.schema([(c, pa.int64() if c in ("case_id", "city_code") else pa.string()) for c in rows]))
+        pq.write_table(table, str(src / f".{name}"))
+        _publish([str(src / f".{name}")])
+
+    start = dt.date(2020, 3, 2)  # a Monday
+    write("a.parquet", [start + dt.timedelta(days=i) for i in range(0, 70)])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    run_append(weekly_notifications(read_stream(spark, str(src), RAW_CASE_SCHEMA), "14 days"), out, ckpt)
+    # Watermark is now day 69 - 14 = day 55.  Day 3 is far too late; day 60 is in an open week.
+    write("b.parquet", [start + dt.timedelta(days=3), start + dt.timedelta(days=60), start + dt.timedelta(days=120)])
+    run_append(weekly_notifications(read_stream(spark, str(src), RAW_CASE_SCHEMA), "14 days"), out, ckpt)
+    weeks = {r.week_start: r.n_cases for r in spark.read.parquet(out).collect()}
+    assert weeks[start] == 7
+    assert weeks[start + dt.timedelta(days=56)] == 8
