@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --master yarn -m caseflow covid_overview /data/covid /out/overview
+    spark-submit --py-files caseflow.zip caseflow/__main__.py covid_overview /data/covid /out/overview
 
 or, with a local Spark, ``python -m caseflow JOB DATA_DIR OUTPUT``.  The job
 names are the functions of ``caseflow.jobs``; ``--list`` prints them.
