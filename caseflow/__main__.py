@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="caseflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, e.g. covid_overview")
     parser.add_argument("data_dir", nargs="?", help="folder holding the case tables")
-    parser.add_argument("output", nargs="?", help="where to write the result (Parquet, replaced)")
+    parser.add_argument("output", nargs="?", help="new folder for the result (Parquet)")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"caseflow {args.job}").getOrCreate()
-    registry[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    registry[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -28,10 +28,11 @@ from caseflow.plans import (
 )
 from caseflow.schema import RAW_CASE_SCHEMA, UPDATE_SCHEMA
 from caseflow.sources.typed import parse_failure_counts, write_typed_cases
-from caseflow.storage import fresh_work_dir
+from caseflow.storage import fresh_work_dir, read_latest_run
 from caseflow.streaming import feed as stream_feed
 from caseflow.streaming import notifications as stream_notifications
 from caseflow.streaming.runner import (
+    read_complete_result,
     read_keyed_result,
     read_stream,
     run_append,
@@ -79,10 +80,10 @@ def load_case_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = cases_table(spark, data_dir)
     work = fresh_work_dir(spark, "load_case_line_list")
-    typed_path = os.path.join(work, "cases")
-    write_typed_cases(type_line_list(raw), typed_path)
-    parse_failure_counts(raw).write.mode("overwrite").parquet(os.path.join(work, "parse_failures"))
-    return spark.read.parquet(typed_path)
+    typed_dir = os.path.join(work, "cases")
+    write_typed_cases(type_line_list(raw), typed_dir)
+    parse_failure_counts(raw).write.parquet(os.path.join(work, "parse_failures"))
+    return read_latest_run(spark, typed_dir)
 
 
 # Whole jobs with every output ---------------------------------------------
@@ -91,7 +92,7 @@ def _write_outputs(outputs: dict[str, DataFrame], out_dir: str) -> dict[str, str
     paths = {}
     for name, df in outputs.items():
         paths[name] = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.mode("errorifexists").parquet(paths[name])
     return paths
 
 
@@ -340,9 +341,9 @@ def case_id_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated line list to a fresh folder and return it."""
-    path = os.path.join(fresh_work_dir(spark, "deduplicated_line_list"), "cases")
-    quality.write_deduplicated_line_list(cases_table(spark, data_dir), path)
-    return spark.read.parquet(path)
+    table_dir = os.path.join(fresh_work_dir(spark, "deduplicated_line_list"), "cases")
+    quality.write_deduplicated_line_list(cases_table(spark, data_dir), table_dir)
+    return read_latest_run(spark, table_dir)
 
 
 def milestone_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +406,7 @@ def apply_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = feed.publish_current_state(
         cases, updates_table(spark, data_dir), fresh_work_dir(spark, "apply_case_updates")
     )
-    return spark.read.parquet(paths["current_state"])
+    return read_latest_run(spark, paths["current_state"])
 
 
 def care_status_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,7 +455,7 @@ def death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     result = models.death_risk_model(
         cases_table(spark, data_dir, with_order=True), model_path=os.path.join(work, "model")
     )
-    result.evaluation.write.mode("overwrite").parquet(os.path.join(work, "evaluation"))
+    result.evaluation.write.parquet(os.path.join(work, "evaluation"))
     return result.scores
 
 
@@ -471,9 +472,9 @@ def _stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> Data
     return read_stream(spark, data_dir, schema, file_glob=os.path.basename(path))
 
 
-def _read_result(spark: SparkSession, path: str, stream: DataFrame) -> DataFrame:
+def _read_result(spark: SparkSession, path: str, stream: DataFrame, complete: bool = True) -> DataFrame:
     try:
-        return spark.read.parquet(path)
+        return read_complete_result(spark, path) if complete else spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], stream.schema)
 
@@ -495,7 +496,7 @@ def windowed_notifications_watermark(spark: SparkSession, data_dir: str) -> Data
         _stream_table(spark, data_dir, "case_reports", RAW_CASE_SCHEMA)
     )
     out = run_append(weekly, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
-    return _read_result(spark, out, weekly)
+    return _read_result(spark, out, weekly, complete=False)
 
 
 def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from caseflow.operators.aggregates import count_by
 from caseflow.operators.feed import current_state, latest_change, orphan_changes
 from caseflow.operators.lines import last_line_per_case
 from caseflow.schema import HOSPITAL, INTENSIVE_CARE
+from caseflow.storage import new_run_id, write_run
 
 
 def apply_case_updates(cases: DataFrame, updates: DataFrame) -> DataFrame:
@@ -31,21 +32,22 @@ def apply_case_updates(cases: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def publish_current_state(cases: DataFrame, updates: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the current-state table and the quarantined changes under ``out_dir``.
-
-    Both are replaced as a whole.  The state is recomputed from the full feed
-    on every run and taking the latest change is idempotent, so a run that
-    stops half-way is repaired by running again: no change is lost or applied
-    twice.
+    """Publish the current-state table and the quarantined changes under ``out_dir``.
+
+    Each is written as a new run of its table (``current_state``,
+    ``quarantine``), so readers of the newest run see both replaced as a
+    whole.  The state is recomputed from the full feed on every run and
+    taking the latest change is idempotent, so a run that stops half-way is
+    repaired by running again: no change is lost or applied twice.  Returns
+    the two table folders.
     """
     paths = {
         "current_state": os.path.join(out_dir, "current_state"),
         "quarantine": os.path.join(out_dir, "quarantine"),
     }
-    apply_case_updates(cases, updates).write.mode("overwrite").parquet(paths["current_state"])
-    orphan_changes(updates, cases).drop("_line_order").write.mode("overwrite").parquet(
-        paths["quarantine"]
-    )
+    run_id = new_run_id()
+    write_run(apply_case_updates(cases, updates), paths["current_state"], run_id)
+    write_run(orphan_changes(updates, cases), paths["quarantine"], run_id)
     return paths
 
 

@@ -122,7 +122,7 @@ def death_risk_model(
         weighted = cached.coalesce(max(1, -(-cached.count() // _ROWS_PER_TRAINING_PARTITION)))
         model = _risk_pipeline().fit(weighted.where(~F.col("held_out")))
         if model_path:
-            model.write().overwrite().save(model_path)
+            model.write().save(model_path)
         probability = vector_to_array("probability")[1]
         tested = model.transform(weighted.where(F.col("held_out")))
         auc = BinaryClassificationEvaluator(

@@ -22,6 +22,7 @@ from caseflow.operators.lines import distinct_lines, duplicate_groups, line_copi
 from caseflow.operators.prefix import exclusive_prefix_max
 from caseflow.plans.sql_text import CASE_COLUMN_LIST, age_sql, date_sql, leading_date_sql
 from caseflow.schema import DATE_PLACEHOLDER, DECEASED, MILESTONE_COLUMNS, RECOVERED
+from caseflow.storage import write_run
 
 
 def duplicate_case_lines(cases: DataFrame) -> DataFrame:
@@ -39,9 +40,9 @@ def deduplicated_line_list(cases: DataFrame) -> DataFrame:
     return distinct_lines(cases)
 
 
-def write_deduplicated_line_list(cases: DataFrame, path: str) -> None:
-    """Write the deduplicated line list as Parquet, replacing ``path`` as a whole."""
-    deduplicated_line_list(cases).write.mode("overwrite").parquet(path)
+def write_deduplicated_line_list(cases: DataFrame, table_dir: str) -> str:
+    """Publish the deduplicated line list as a new run of ``table_dir``; returns the run id."""
+    return write_run(deduplicated_line_list(cases), table_dir)
 
 
 def case_id_summary(cases: DataFrame) -> DataFrame:

@@ -41,14 +41,14 @@ def _header_key(name: str) -> str:
 def write_line_list_csv(
     df: DataFrame, path: str, header_map: dict[str, str] = SOURCE_HEADERS
 ) -> None:
-    """Write a line list as CSV under its source headers, replacing ``path``.
+    """Write a line list as CSV under its source headers into the new folder ``path``.
 
     Leading and trailing spaces of headers and values are kept (Spark's writer
     trims them unless told otherwise).  Columns without a source header keep
     their own name.
     """
     renamed = df.select(*[F.col(c).alias(header_map.get(c, c)) for c in df.columns])
-    renamed.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    renamed.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv_header(spark: SparkSession, path: str) -> list[str]:

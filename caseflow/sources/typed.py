@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.parsing import age_years, milestone_timestamp
 from caseflow.schema import CASE_COLUMNS, MILESTONE_COLUMNS
+from caseflow.storage import write_run
 
 _PARSED = ["age", *MILESTONE_COLUMNS]
 
@@ -46,9 +47,13 @@ def parse_failure_counts(raw: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(_PARSED)}, {pairs}) AS (column_name, n_failed)")
 
 
-def write_typed_cases(typed: DataFrame, path: str) -> None:
-    """Write the typed case table as Parquet, replacing any earlier version as a whole."""
-    typed.write.mode("overwrite").parquet(path)
+def write_typed_cases(typed: DataFrame, table_dir: str) -> str:
+    """Publish the typed case table as a new run of ``table_dir``; returns the run id.
+
+    Readers of the newest run (``caseflow.storage.read_latest_run``) see the
+    table replaced as a whole; earlier runs are left in place.
+    """
+    return write_run(typed, table_dir)
 
 
 def _timestamp_sql(column: str) -> str:

@@ -1,18 +1,29 @@
-"""Where jobs keep checkpoints, stream state and intermediate tables.
+"""Where jobs keep checkpoints and tables, and how tables are replaced.
 
-Everything goes under the cluster's shared checkpoint folder, named by the
-``spark.checkpoint.dir`` setting of the session.  Only a local session
-without that setting gets a private temporary folder, which is then set as
-the session's checkpoint folder so later jobs share it.
+Everything a job writes on its own goes under the cluster's shared checkpoint
+folder, named by the ``spark.checkpoint.dir`` setting of the session.  Only a
+local session without that setting gets a private temporary folder, which is
+then set as the session's checkpoint folder so later jobs share it.
+
+Published tables are append-only: each run writes a complete new run folder
+``run_id=<id>`` next to the earlier ones and never removes anything.  Readers
+take the newest run, so a rerun replaces the table as a whole, and a run that
+stops half-way leaves no visible rows (Spark commits a run's files only when
+the whole write succeeds).  Old runs stay until an operator's retention
+policy removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+RUN_COLUMN = "run_id"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +41,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "caseflow", job, uuid.uuid4().hex)
+
+
+def new_run_id() -> str:
+    """A run id that sorts by start time (UTC), unique across concurrent runs."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def write_run(df: DataFrame, table_dir: str, run_id: str | None = None) -> str:
+    """Add ``df`` to ``table_dir`` as a new complete run; returns the run id.
+
+    Written as the Parquet partition ``run_id=<id>`` in append mode: existing
+    runs are never touched.
+    """
+    run_id = run_id or new_run_id()
+    (
+        df.withColumn(RUN_COLUMN, F.lit(run_id))
+        .write.mode("append")
+        .partitionBy(RUN_COLUMN)
+        .parquet(table_dir)
+    )
+    return run_id
+
+
+def read_latest_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest run of a table written with ``write_run``.
+
+    The newest run id is a scalar subquery over the partition column; the
+    scan then reads only that run's files.
+    """
+    runs = spark.read.parquet(table_dir)
+    latest = runs.agg(F.max(RUN_COLUMN)).scalar()
+    return runs.where(F.col(RUN_COLUMN) == latest).drop(RUN_COLUMN)

@@ -8,16 +8,18 @@ anything twice.
 from caseflow.streaming.feed import latest_status_updates, status_change_counts
 from caseflow.streaming.notifications import daily_notification_counts, weekly_notifications
 from caseflow.streaming.runner import (
+    read_complete_result,
+    read_keyed_result,
     read_stream,
+    run_append,
     run_complete,
     run_keyed_updates,
-    run_append,
-    read_keyed_result,
 )
 
 __all__ = [
     "daily_notification_counts",
     "latest_status_updates",
+    "read_complete_result",
     "read_keyed_result",
     "read_stream",
     "run_append",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow import jobs
 from caseflow.plans import breakdowns, dates, feed, outcomes, overview, quality
+from caseflow.storage import read_latest_run
 
 
 @pytest.fixture(scope="module")
@@ -99,13 +100,14 @@ def test_publish_current_state_quarantines_orphans(spark, sf001, tmp_path):
     lines = jobs.cases_table(spark, sf001, with_order=True)
     updates = jobs.updates_table(spark, sf001)
     paths = feed.publish_current_state(lines, updates, str(tmp_path))
-    quarantined = spark.read.parquet(paths["quarantine"])
+    quarantined = read_latest_run(spark, paths["quarantine"])
     known = lines.select("case_id").distinct()
     assert quarantined.join(known, "case_id").count() == 0
     assert quarantined.count() == quality.orphan_case_updates(updates, lines).count()
-    # A second run over the same input replaces the tables with the same content.
-    first = spark.read.parquet(paths["current_state"]).collect()
+    # A second run over the same input publishes a new run with the same content.
+    first = read_latest_run(spark, paths["current_state"]).collect()
     feed.publish_current_state(lines, updates, str(tmp_path))
     assert sorted(first, key=lambda r: r.case_id) == sorted(
-        spark.read.parquet(paths["current_state"]).collect(), key=lambda r: r.case_id
+        read_latest_run(spark, paths["current_state"]).collect(), key=lambda r: r.case_id
     )
+    assert spark.read.parquet(paths["current_state"]).select("run_id").distinct().count() == 2

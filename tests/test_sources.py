@@ -19,6 +19,7 @@ from caseflow.sources import (
     write_line_list_csv,
     write_typed_cases,
 )
+from caseflow.storage import read_latest_run
 
 
 def _write(path, lines):
@@ -54,9 +55,11 @@ def test_parse_failure_counts(spark, sf0001, tmp_path):
     bad_ages = raw.where(F.col("age").isNotNull() & F.col("age").rlike("[a-z]")).count()
     assert counts["age"] >= bad_ages
     out = str(tmp_path / "typed")
-    write_typed_cases(type_line_list(raw), out)
-    write_typed_cases(type_line_list(raw), out)
-    assert spark.read.parquet(out).count() == raw.count()
+    first = write_typed_cases(type_line_list(raw), out)
+    second = write_typed_cases(type_line_list(raw), out)
+    assert first < second
+    assert read_latest_run(spark, out).count() == raw.count()
+    assert read_latest_run(spark, out).schema == TYPED_CASE_SCHEMA
 
 
 def test_csv_round_trip(spark, sf0001, tmp_path):
@@ -142,10 +145,11 @@ def test_inferred_schema_report(spark, sf0001, tmp_path):
     assert types["ID de caso"] in ("int", "bigint")
 
 
-def test_csv_folder_written_twice_is_replaced(spark, tmp_path):
+def test_csv_writer_never_replaces_a_folder(spark, tmp_path):
     df = spark.createDataFrame([(1, "a ")], "case_id bigint, city string")
-    path = str(tmp_path / "twice")
-    write_line_list_csv(df, path)
+    path = str(tmp_path / "once")
     write_line_list_csv(df, path)
+    with pytest.raises(Exception, match="already exists"):
+        write_line_list_csv(df, path)
     back = spark.read.option("header", "true").csv(path)
     assert [tuple(r) for r in back.collect()] == [("1", "a ")]

@@ -20,6 +20,7 @@ from caseflow.sources.tables import table_path
 from caseflow.streaming import (
     daily_notification_counts,
     latest_status_updates,
+    read_complete_result,
     read_keyed_result,
     read_stream,
     run_append,
@@ -83,7 +84,7 @@ def test_status_change_counts_drop_far_apart_copies(spark, sf0001, tmp_path):
     expected = updates.groupBy(F.to_date("published_at").alias("published_date"), "care_status").agg(
         F.count_distinct("update_id").alias("n_changes")
     )
-    assert _rows(spark.read.parquet(out)) == _rows(expected)
+    assert _rows(read_complete_result(spark, out)) == _rows(expected)
 
 
 def test_daily_notifications_count_late_lines(spark, sf0001, tmp_path):
@@ -96,7 +97,7 @@ def test_daily_notifications_count_late_lines(spark, sf0001, tmp_path):
         run_complete(daily_notification_counts(stream), out, ckpt)
     cases = spark.read.parquet(table_path(sf0001, "case_reports"))
     expected = cases.groupBy(leading_date("notified_at").alias("notified_date")).agg(F.count(F.lit(1)).alias("n_cases"))
-    got = spark.read.parquet(out)
+    got = read_complete_result(spark, out)
     assert _rows(got) == _rows(expected)
     assert got.agg(F.sum("n_cases")).first()[0] == cases.count()
 
