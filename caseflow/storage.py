@@ -51,16 +51,12 @@ def new_run_id() -> str:
 def write_run(df: DataFrame, table_dir: str, run_id: str | None = None) -> str:
     """Add ``df`` to ``table_dir`` as a new complete run; returns the run id.
 
-    Written as the Parquet partition ``run_id=<id>`` in append mode: existing
-    runs are never touched.
+    Written straight into the new folder ``run_id=<id>`` (read back as a
+    partition column), so no sort by partition is needed and existing runs are
+    never touched.
     """
     run_id = run_id or new_run_id()
-    (
-        df.withColumn(RUN_COLUMN, F.lit(run_id))
-        .write.mode("append")
-        .partitionBy(RUN_COLUMN)
-        .parquet(table_dir)
-    )
+    df.write.mode("errorifexists").parquet(os.path.join(table_dir, f"{RUN_COLUMN}={run_id}"))
     return run_id
 
 
