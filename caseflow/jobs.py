@@ -277,6 +277,10 @@ def case_fatality_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.case_fatality_by_age_band(cases_table(spark, data_dir))
 
 
+def age_standardised_fatality_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.age_standardised_fatality_by_department(cases_table(spark, data_dir))
+
+
 def age_sex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.age_sex_pyramid(cases_table(spark, data_dir))
 
