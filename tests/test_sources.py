@@ -18,7 +18,9 @@ from caseflow.sources import (
     type_line_list,
     write_line_list_csv,
     write_typed_cases,
+    with_line_order,
 )
+from caseflow.sources.tables import LINE_ORDER
 from caseflow.storage import read_latest_run
 
 
@@ -153,3 +155,22 @@ def test_csv_writer_never_replaces_a_folder(spark, tmp_path):
         write_line_list_csv(df, path)
     back = spark.read.option("header", "true").csv(path)
     assert [tuple(r) for r in back.collect()] == [("1", "a ")]
+
+
+def test_line_order_follows_files_then_rows(spark, tmp_path):
+    """Made-up lines over three files: a case corrected in a later file takes its later line."""
+    from caseflow.operators import last_line_per_case
+
+    folder = tmp_path / "cases"
+    schema = "case_id bigint, care_status string"
+    batches = [[(1, "Casa"), (2, "Casa")], [(3, "Hospital"), (1, "Hospital")], [(2, "Recuperado"), (1, "Fallecido")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / f"part={i}"))
+    df = spark.read.parquet(*[str(folder / f"part={i}") for i in range(3)])
+    ordered = with_line_order(df.select("case_id", "care_status"))
+    orders = [r[0] for r in ordered.orderBy(LINE_ORDER).select("care_status").collect()]
+    assert orders == ["Casa", "Casa", "Hospital", "Hospital", "Recuperado", "Fallecido"]
+    last = {r.case_id: r.care_status for r in last_line_per_case(ordered, ["care_status"]).collect()}
+    assert last == {1: "Fallecido", 2: "Recuperado", 3: "Hospital"}
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan
