@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.parsing import age_band, age_years, milestone_date, upper_sex
+from caseflow.functions.parsing import age_years, milestone_date, upper_sex
 from caseflow.operators.lines import last_line_per_case
 from caseflow.schema import DECEASED, RECOVERED
 
@@ -184,21 +184,17 @@ def department_outcome_clusters(cases: DataFrame, k: int = 4, seed: int = 7) ->
     per department value.  Missing profile values (no parsed age, no recovery
     with dates) count as 0.  Output: the profile columns plus ``cluster``.
     """
-    # One row per department value: small, and read by every k-means pass, so keep it.
-    profiles = department_profiles(cases).na.fill(0.0, subset=_PROFILE_FEATURES).persist()
-    assembler = VectorAssembler(inputCols=_PROFILE_FEATURES, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
+    # One row per department value: small, and read by every k-means pass, so keep it
+    # while fitting.  The returned table recomputes it once when it is used.
+    profiles = department_profiles(cases).na.fill(0.0, subset=_PROFILE_FEATURES)
+    cached = profiles.persist()
+    try:
+        assembler = VectorAssembler(inputCols=_PROFILE_FEATURES, outputCol="raw_features")
+        scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+        kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)
+        model = Pipeline(stages=[assembler, scaler, kmeans]).fit(cached)
+    finally:
+        cached.unpersist()
     return model.transform(profiles).select(
         "department", "n_cases", *_PROFILE_FEATURES, F.col("cluster").cast("int")
     )
-
-
-def age_band_death_share(cases: DataFrame, width: int = 10) -> DataFrame:
-    """Observed death share among closed lines per age band, to read the model against."""
-    status = F.col("care_status")
-    closed = cases.where(status.isin(RECOVERED, DECEASED))
-    return closed.groupBy(age_band(age_years("age"), width).alias("age_band")).agg(
-        F.count(F.lit(1)).alias("n_closed"), F.avg((status == DECEASED).cast("double")).alias("death_share")
-    )
