@@ -27,7 +27,14 @@ from caseflow.plans import (
     quality,
 )
 from caseflow.schema import RAW_CASE_SCHEMA, UPDATE_SCHEMA
-from caseflow.sources.typed import parse_failure_counts, write_typed_cases
+from caseflow.sources.tables import (
+    read_case_reports,
+    read_case_updates,
+    read_municipalities,
+    read_people,
+    table_path,
+)
+from caseflow.sources.typed import parse_failure_counts, type_line_list, write_typed_cases
 from caseflow.storage import fresh_work_dir, read_latest_run
 from caseflow.streaming import feed as stream_feed
 from caseflow.streaming import notifications as stream_notifications
@@ -39,15 +46,6 @@ from caseflow.streaming.runner import (
     run_complete,
     run_keyed_updates,
 )
-from caseflow.sources.tables import (
-    read_case_reports,
-    read_case_updates,
-    read_municipalities,
-    read_people,
-    table_path,
-)
-from caseflow.sources.typed import type_line_list
-
 
 def cases_table(spark: SparkSession, data_dir: str, *, with_order: bool = False) -> DataFrame:
     """The raw line list of ``data_dir``."""
