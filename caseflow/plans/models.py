@@ -143,10 +143,24 @@ def death_risk_model(
         "area_under_roc double",
     )
 
+    return DeathRiskResult(scores=score_cases(cases, model), evaluation=evaluation, model=model)
+
+
+def score_cases(cases: DataFrame, model: PipelineModel) -> DataFrame:
+    """Death probability per distinct case id from its last line (with an age).
+
+    ``cases`` must carry ``_line_order``.  Scoring is a per-row projection,
+    so it runs wherever the cases are, with no shuffle beyond picking each
+    case's last line.
+    """
     last = last_line_per_case(cases, ["age", "sex", "department"])
     scored = model.transform(_risk_features(last))
-    scores = scored.select("case_id", probability.alias("death_probability"))
-    return DeathRiskResult(scores=scores, evaluation=evaluation, model=model)
+    return scored.select("case_id", vector_to_array("probability")[1].alias("death_probability"))
+
+
+def score_with_saved_model(cases: DataFrame, model_path: str) -> DataFrame:
+    """Score cases with a model saved by ``death_risk_model(..., model_path=...)``."""
+    return score_cases(cases, PipelineModel.load(model_path))
 
 
 def department_profiles(cases: DataFrame) -> DataFrame:

@@ -87,6 +87,8 @@ def test_death_risk_model_quality(spark, sf001, tmp_path):
     again = models.death_risk_model(cases).scores
     assert scores.exceptAll(again).count() == 0
     assert (tmp_path / "model").exists()
+    later = models.score_with_saved_model(cases, str(tmp_path / "model"))
+    assert scores.exceptAll(later).count() == 0
 
 
 def test_department_clusters(cases):
