@@ -323,6 +323,10 @@ def reporting_delay_by_department(spark: SparkSession, data_dir: str) -> DataFra
     return breakdowns.reporting_delay_by_department(cases_table(spark, data_dir))
 
 
+def active_cases_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.active_cases_curve(cases_table(spark, data_dir))
+
+
 def daily_epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.daily_epidemic_curve(cases_table(spark, data_dir))
 

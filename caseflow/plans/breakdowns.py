@@ -246,6 +246,39 @@ def daily_epidemic_curve(cases: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_cases", F.sum("new_cases").over(running))
 
 
+def active_cases_curve(cases: DataFrame) -> DataFrame:
+    """Cases active on each day: diagnosed and not yet recovered or dead.
+
+    A line with a diagnosis date is active from that date until its outcome
+    date (recovery date for care status exactly 'Recuperado', death date for
+    'Fallecido'), the outcome day excluded; without an outcome date it stays
+    active.  An outcome dated on or before the diagnosis means the line is
+    never active.  Each line yields at most two events (+1 on diagnosis, -1 on
+    its outcome), counted per day; running sums over the days, a table bounded
+    by the calendar, give the curve.  One row per day with an event.
+    """
+    status = F.col("care_status")
+    diagnosis = milestone_date("diagnosed_at")
+    outcome = F.when(status == RECOVERED, milestone_date("recovered_at")).when(
+        status == DECEASED, milestone_date("died_at")
+    )
+    events = cases.select(
+        diagnosis.alias("diagnosis_date"),
+        F.greatest(outcome, diagnosis).alias("close_date"),
+    ).where(F.col("diagnosis_date").isNotNull())
+    stacked = events.selectExpr(
+        "stack(2, diagnosis_date, 1, close_date, -1) AS (day, change)"
+    ).where(F.col("day").isNotNull())
+    daily = stacked.groupBy("day").agg(
+        F.count_if(F.col("change") > 0).alias("new_cases"),
+        F.count_if(F.col("change") < 0).alias("closed_cases"),
+    )
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn(
+        "active_cases", F.sum(F.col("new_cases") - F.col("closed_cases")).over(running)
+    )
+
+
 # Expected-result queries (DuckDB SQL).
 _AGE = age_sql()
 _DIAG = date_sql("diagnosed_at")
@@ -353,6 +386,16 @@ REPORTING_DELAY_BY_DEPARTMENT_SQL = (
     "SELECT department, COUNT(*) AS n_cases, AVG(delay) AS avg_delay_days, "
     "MAX(delay) AS max_delay_days FROM r WHERE delay IS NOT NULL GROUP BY department"
 )
+ACTIVE_CASES_CURVE_SQL = (
+    f"WITH e AS (SELECT {_DIAG} AS d, greatest(CASE WHEN care_status = 'Recuperado' THEN {_REC} "
+    f"WHEN care_status = 'Fallecido' THEN {_DIED} END, {_DIAG}) AS c FROM case_reports "
+    f"WHERE {_DIAG} IS NOT NULL), "
+    "v AS (SELECT d AS day, 1 AS change FROM e UNION ALL SELECT c, -1 FROM e WHERE c IS NOT NULL), "
+    "daily AS (SELECT day, COUNT(*) FILTER (WHERE change > 0) AS new_cases, "
+    "COUNT(*) FILTER (WHERE change < 0) AS closed_cases FROM v GROUP BY day) "
+    "SELECT day, new_cases, closed_cases, "
+    "CAST(SUM(new_cases - closed_cases) OVER (ORDER BY day) AS BIGINT) AS active_cases FROM daily"
+)
 DAILY_EPIDEMIC_CURVE_SQL = (
     f"WITH d AS (SELECT {_DIAG} AS diagnosis_date, COUNT(*) AS new_cases FROM case_reports "
     f"WHERE {_DIAG} IS NOT NULL GROUP BY ALL) "
