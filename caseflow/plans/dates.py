@@ -61,8 +61,8 @@ def recovery_period(cases: DataFrame, week_year: bool = False) -> DataFrame:
 
     By default the year is the calendar year.  ``week_year=True`` uses the
     week-based year (weeks Sunday to Saturday, week 1 holding 1 January), so
-    2020-12-28 gives '202112': the label older releases of the original job
-    printed.  Null, never empty, without a recovery date.
+    2020-12-28 gives '202112': the label that the 'YYYY' date pattern gave in
+    Spark releases before 3.0.  Null, never empty, without a recovery date.
     """
     period = week_year_period if week_year else calendar_period
     return case_dates(cases).withColumn("recovery_period", period("recovery_date"))

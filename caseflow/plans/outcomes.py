@@ -2,7 +2,7 @@
 
 Cohorts come from the care status alone, compared exactly: 'recuperado',
 'FALLECIDO' and null are outside them.  The per-sex counts group the whole
-line list, as the original recovered-patients job does;
+line list, as the recovered-patients job's per-sex output does;
 ``recovered_by_sex`` gives the count its title promised.
 """
 

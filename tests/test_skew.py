@@ -39,7 +39,7 @@ def skewed_dir(spark, sf0001, tmp_path_factory):
         "care_status", F.when(F.col("copy") % 7 == 0, F.lit("Hospital")).otherwise(F.col("care_status"))
     ).drop("copy")
     skewed = cases.unionByName(corrected)
-    # One file, original lines first: the appended copies come last in row order.
+    # One file, the sf0.001 lines first: the appended copies come last in row order.
     skewed.coalesce(1).write.parquet(str(folder / "case_reports.parquet"))
     updates = spark.read.parquet(table_path(sf0001, "case_updates"))
     hot_id = hot.first().case_id

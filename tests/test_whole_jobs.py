@@ -1,4 +1,4 @@
-"""The four original jobs run end to end, every output written."""
+"""The overview, dates, recovered-patients and deceased-patients jobs run end to end."""
 
 from __future__ import annotations
 
