@@ -174,3 +174,15 @@ def test_line_order_follows_files_then_rows(spark, tmp_path):
     assert last == {1: "Fallecido", 2: "Recuperado", 3: "Hospital"}
     plan = ordered._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in plan
+
+
+def test_inline_table_keeps_declared_types(spark):
+    from caseflow.plans.overview import gender_labels
+    from caseflow.schema import PEOPLE_SCHEMA
+    from caseflow.sources import inline_table
+
+    # Made-up people rows in the shape of the label-recoding job's table.
+    rows = [("Ana", "", "Rojas", "31001", "F", 52000), ("Luis", "José", "Mora", "", "", 0)]
+    people = inline_table(spark, rows, PEOPLE_SCHEMA)
+    assert dict(people.dtypes)["salary"] == "int"
+    assert [r.new_gender for r in gender_labels(people).collect()] == ["Female", "Unknown"]
