@@ -122,226 +122,286 @@ def run_deceased_patients_job(spark: SparkSession, data_dir: str, out_dir: str)
 # Overview job --------------------------------------------------------------
 
 def covid_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the overview job as rows ``(section, group_value, n_cases, avg_age)``."""
     return overview.covid_overview(cases_table(spark, data_dir))
 
 
 def total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases: the number of lines (no deduplication)."""
     return overview.total_cases(cases_table(spark, data_dir))
 
 
 def cases_by_health_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per health status value; null is a group."""
     return overview.cases_by_health_status(cases_table(spark, data_dir))
 
 
 def cases_by_care_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per care status value; 'Recuperado' and 'recuperado' are separate groups."""
     return overview.cases_by_care_status(cases_table(spark, data_dir))
 
 
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 departments with the most lines, ties by name with null last."""
     return overview.top_departments(cases_table(spark, data_dir))
 
 
 def avg_age_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean parsed age per upper-cased sex code."""
     return overview.avg_age_by_sex(cases_table(spark, data_dir))
 
 
 def ethnic_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that name an ethnic group, all columns as written."""
     return overview.ethnic_cases(cases_table(spark, data_dir))
 
 
 def ethnic_case_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the ethnic-group cohort."""
     return overview.ethnic_case_count(cases_table(spark, data_dir))
 
 
 def ethnic_top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 departments with the most ethnic-group cohort lines."""
     return overview.ethnic_top_departments(cases_table(spark, data_dir))
 
 
 def ethnic_cases_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort lines of department 'Quindío', over the whole cohort; no row when none."""
     return overview.ethnic_cases_in_department(cases_table(spark, data_dir))
 
 
 def gender_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people table with ``new_gender``: Male, Female or Unknown."""
     return overview.gender_labels(people_table(spark, data_dir))
 
 
 def case_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 20 lines by case id, then by the other columns in table order."""
     return overview.case_preview(cases_table(spark, data_dir))
 
 
 # Dates job -----------------------------------------------------------------
 
 def case_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line: case id, care status and the diagnosis and recovery dates."""
     return dates.case_dates(cases_table(spark, data_dir))
 
 
 def case_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``case_dates`` with the diagnosis month name and recovery month, year and number texts."""
     return dates.case_month_labels(cases_table(spark, data_dir))
 
 
 def diagnosis_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the diagnosis date with its month, year, day of month and day of year."""
     return dates.diagnosis_date_parts(cases_table(spark, data_dir))
 
 
 def recovery_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``case_dates`` with the recovery period, year and two-digit month as one text."""
     return dates.recovery_period(cases_table(spark, data_dir))
 
 
 def recovery_period_week_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``recovery_period`` with the week-based year (weeks Sunday to Saturday, week 1 holding 1
+    January).
+    """
     return dates.recovery_period(cases_table(spark, data_dir), week_year=True)
 
 
 def case_dates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All outputs of the dates job side by side, one row per line."""
     return dates.case_dates_report(cases_table(spark, data_dir))
 
 
 # Outcome jobs --------------------------------------------------------------
 
 def recovered_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose care status is exactly 'Recuperado'."""
     return outcomes.recovered_count(cases_table(spark, data_dir))
 
 
 def recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recovered line: city, status, diagnosis and recovery dates, days between."""
     return outcomes.recovery_days(cases_table(spark, data_dir))
 
 
 def cases_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per upper-cased sex, over all lines."""
     return outcomes.cases_by_sex(cases_table(spark, data_dir))
 
 
 def recovered_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovered lines per upper-cased sex."""
     return outcomes.recovered_by_sex(cases_table(spark, data_dir))
 
 
 def deceased_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose care status is exactly 'Fallecido'."""
     return outcomes.deceased_count(cases_table(spark, data_dir))
 
 
 def days_to_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deceased line: city, status, diagnosis and death dates, days between."""
     return outcomes.days_to_death(cases_table(spark, data_dir))
 
 
 def recovered_patients_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recovered-patients job's per-line table; ``run_recovered_patients_job`` writes all its
+    outputs.
+    """
     return outcomes.recovery_days(cases_table(spark, data_dir))
 
 
 def deceased_patients_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deceased-patients job's per-line table; ``run_deceased_patients_job`` writes all its
+    outputs.
+    """
     return outcomes.days_to_death(cases_table(spark, data_dir))
 
 
 # Breakdowns ----------------------------------------------------------------
 
 def cases_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines whose care status is exactly 'Recuperado'."""
     return breakdowns.cases_with_status(cases_table(spark, data_dir))
 
 
 def cases_with_outcome_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with any death or recovery text; only lines null in both are left out."""
     return breakdowns.cases_with_outcome_text(cases_table(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 city names, as typed, with the most lines."""
     return breakdowns.top_cities(cases_table(spark, data_dir))
 
 
 def cases_by_case_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per case type."""
     return breakdowns.cases_by_case_type(cases_table(spark, data_dir))
 
 
 def avg_age_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and unrounded mean parsed age per department value."""
     return breakdowns.avg_age_by_department(cases_table(spark, data_dir))
 
 
 def cases_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of department 'Quindío', matched exactly; no row when it has none."""
     return breakdowns.cases_in_department(cases_table(spark, data_dir))
 
 
 def cases_by_department_and_care_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per (department, care status) pair."""
     return breakdowns.cases_by_department_and_care_status(cases_table(spark, data_dir))
 
 
 def cases_by_health_and_care_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per (health status, care status) pair, to see where the two disagree."""
     return breakdowns.cases_by_health_and_care_status(cases_table(spark, data_dir))
 
 
 def care_status_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per upper-cased sex and care status."""
     return breakdowns.care_status_by_sex(cases_table(spark, data_dir))
 
 
 def case_fatality_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, deceased lines and their ratio per department value."""
     return breakdowns.case_fatality_by_department(cases_table(spark, data_dir))
 
 
 def case_fatality_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, deceased lines and their ratio per age band (0-9, 10-19, ...)."""
     return breakdowns.case_fatality_by_age_band(cases_table(spark, data_dir))
 
 
 def age_standardised_fatality_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatality per department, crude and standardised to the age mix of all cases."""
     return breakdowns.age_standardised_fatality_by_department(cases_table(spark, data_dir))
 
 
 def age_sex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per five-year age band and upper-cased sex."""
     return breakdowns.age_sex_pyramid(cases_table(spark, data_dir))
 
 
 def ethnic_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: lines, ethnic-group cohort lines and the cohort's share."""
     return breakdowns.ethnic_share_by_department(cases_table(spark, data_dir))
 
 
 def ethnic_groups_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort lines per department and ethnic group name."""
     return breakdowns.ethnic_groups_by_department(cases_table(spark, data_dir))
 
 
 def recovery_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per recovery period ('202003'), whatever the care status."""
     return breakdowns.recovery_period_counts(cases_table(spark, data_dir))
 
 
 def diagnosis_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per calendar year and month of diagnosis."""
     return breakdowns.diagnosis_month_counts(cases_table(spark, data_dir))
 
 
 def monthly_cases_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly notified lines per month (its first day) and department."""
     return breakdowns.monthly_cases_by_department(cases_table(spark, data_dir))
 
 
 def weekly_cases_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly notified lines per notification week (its Monday) and department."""
     return breakdowns.weekly_cases_by_department(cases_table(spark, data_dir))
 
 
 def recovery_days_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: recovered lines with known duration, mean, min and max days."""
     return breakdowns.recovery_days_by_department(cases_table(spark, data_dir))
 
 
 def median_recovery_days_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median days from diagnosis to recovery per age band."""
     return breakdowns.median_recovery_days_by_age_band(cases_table(spark, data_dir))
 
 
 def days_to_death_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days from diagnosis to death per age band, lines with a known duration."""
     return breakdowns.days_to_death_by_age_band(cases_table(spark, data_dir))
 
 
 def reporting_delay_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and maximum days from notification to diagnosis per department."""
     return breakdowns.reporting_delay_by_department(cases_table(spark, data_dir))
 
 
 def active_cases_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases active on each day: diagnosed and not yet recovered or dead."""
     return breakdowns.active_cases_curve(cases_table(spark, data_dir))
 
 
 def daily_epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New lines per diagnosis date and the running total."""
     return breakdowns.daily_epidemic_curve(cases_table(spark, data_dir))
 
 
 # Data quality --------------------------------------------------------------
 
 def duplicate_case_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of identical lines (all columns equal) with their number of copies."""
     return quality.duplicate_case_lines(cases_table(spark, data_dir))
 
 
 def conflicting_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case ids sent with differing lines, such as a later care-status correction."""
     return quality.conflicting_case_ids(cases_table(spark, data_dir))
 
 
 def case_id_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, distinct case ids, distinct lines and surplus lines, in one row."""
     return quality.case_id_summary(cases_table(spark, data_dir))
 
 
@@ -353,52 +413,63 @@ def deduplicated_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def milestone_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date column: null, placeholder, unreadable and dated texts."""
     return quality.milestone_text_audit(cases_table(spark, data_dir))
 
 
 def invalid_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose age text is present but is not a number in the int range."""
     return quality.invalid_ages(cases_table(spark, data_dir))
 
 
 def milestone_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose recovery or death date lies before their diagnosis date."""
     return quality.milestone_order_violations(cases_table(spark, data_dir))
 
 
 def outcome_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovered lines without a recovery date and deceased lines without a death date."""
     return quality.outcome_date_gaps(cases_table(spark, data_dir))
 
 
 def late_reported_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines notified more than 14 days before a case with a smaller id."""
     return quality.late_reported_cases(cases_table(spark, data_dir))
 
 
 def unknown_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City codes used by lines but absent from the municipality list, with their lines."""
     return quality.unknown_city_codes(cases_table(spark, data_dir), municipalities_table(spark, data_dir))
 
 
 def department_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department texts that match an official name only after normalising."""
     return quality.department_spelling_variants(
         cases_table(spark, data_dir), municipalities_table(spark, data_dir)
     )
 
 
 def orphan_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes for case ids absent from the line list, one row per update id."""
     return quality.orphan_case_updates(updates_table(spark, data_dir), cases_table(spark, data_dir))
 
 
 # Geography -----------------------------------------------------------------
 
 def cases_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every municipality with its official names and lines, 0 where none."""
     return geography.cases_by_municipality(cases_table(spark, data_dir), municipalities_table(spark, data_dir))
 
 
 def incidence_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per 100,000 inhabitants per department of the municipality list."""
     return geography.incidence_by_department(
         cases_table(spark, data_dir), municipalities_table(spark, data_dir)
     )
 
 
 def growth_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent exponential growth of notified lines per department, with doubling time."""
     return geography.growth_rate_by_department(
         cases_table(spark, data_dir), municipalities_table(spark, data_dir)
     )
@@ -416,22 +487,26 @@ def apply_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def care_status_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per care status at the line list's cut-off."""
     return feed.care_status_at_cutoff(cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir))
 
 
 def current_care_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per current care status."""
     return feed.current_care_status_counts(
         cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir)
     )
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per (reported care status, current care status) pair."""
     return feed.status_transitions(
         cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir)
     )
 
 
 def hospitalised_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases currently in hospital or intensive care per department."""
     return feed.hospitalised_by_department(
         cases_table(spark, data_dir, with_order=True),
         updates_table(spark, data_dir),
@@ -442,14 +517,17 @@ def hospitalised_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate summaries -----------------------------------------------------
 
 def approx_distinct_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact line count and estimated distinct case ids (within 2%)."""
     return approx.approx_distinct_case_ids(cases_table(spark, data_dir))
 
 
 def approx_distinct_cities_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct typed city names per department value (within 5%)."""
     return approx.approx_distinct_cities_by_department(cases_table(spark, data_dir))
 
 
 def approx_recovery_days_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of recovered lines with a duration and approximate quartiles of it."""
     return approx.approx_recovery_days_quartiles(cases_table(spark, data_dir))
 
 
@@ -466,6 +544,7 @@ def death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_outcome_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster departments by their case profile (k-means on standardised features)."""
     return models.department_outcome_clusters(cases_table(spark, data_dir))
 
 
@@ -531,40 +610,50 @@ def status_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 # Single operators over the whole line list ----------------------------------
 
 def selected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four columns the dates job starts from, in that order."""
     return columns.selected_columns(cases_table(spark, data_dir))
 
 
 def renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those columns under the names the dates job gives them."""
     return columns.renamed_columns(cases_table(spark, data_dir))
 
 
 def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Milestone texts replaced in place by their dates, plus an appended recovery month."""
     return columns.derived_columns(cases_table(spark, data_dir))
 
 
 def dropped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line list without its four text milestones."""
     return columns.dropped_columns(cases_table(spark, data_dir))
 
 
 def parsed_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the age text and the age read from it (null when unreadable)."""
     return columns.parsed_ages(cases_table(spark, data_dir))
 
 
 def diagnosis_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the diagnosis text and its date."""
     return columns.diagnosis_dates(cases_table(spark, data_dir))
 
 
 def upper_sex_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the sex code and its upper-cased form (not trimmed)."""
     return columns.upper_sex_codes(cases_table(spark, data_dir))
 
 
 def recovery_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the recovery date with its month name, abbreviation, year and month texts."""
     return columns.recovery_labels(cases_table(spark, data_dir))
 
 
 def recovery_period_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the recovery year and month joined by ``concat`` (null if either is null)."""
     return columns.recovery_period_texts(cases_table(spark, data_dir))
 
 
 def sorted_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per department, all departments, most lines first (ties by name, null last)."""
     return columns.sorted_department_counts(cases_table(spark, data_dir))
