@@ -323,6 +323,11 @@ def age_standardised_fatality_by_department(spark: SparkSession, data_dir: str)
     return breakdowns.age_standardised_fatality_by_department(cases_table(spark, data_dir))
 
 
+def fatality_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatality per month of diagnosis, crude and standardised to the age mix of all cases."""
+    return breakdowns.fatality_trend_by_month(cases_table(spark, data_dir))
+
+
 def age_sex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per five-year age band and upper-cased sex."""
     return breakdowns.age_sex_pyramid(cases_table(spark, data_dir))

@@ -87,29 +87,26 @@ def case_fatality_by_age_band(cases: DataFrame, width: int = 10) -> DataFrame:
     return _fatality(cases.groupBy(age_band(age_years("age"), width).alias("age_band")))
 
 
-def age_standardised_fatality_by_department(cases: DataFrame, width: int = 10) -> DataFrame:
-    """Fatality per department, crude and standardised to the age mix of all cases.
-
-    Over lines with a parsed age: per department and age band, lines and
-    lines with care status exactly 'Fallecido'.  The standard weights are
-    each band's share of all such lines.  A department's standardised
-    fatality is the weighted mean of its band fatalities over the bands it
-    has (weights renormalised to those bands), so departments with older or
-    younger cases compare fairly.  The department-band table is small, so the
-    weights are derived from it rather than from another scan.
+def _standardised_fatality(cases: DataFrame, group: F.Column, width: int) -> DataFrame:
+    """Crude and age-standardised fatality per ``group`` over lines with a parsed age.
+
+    Per group and age band: lines and lines with care status exactly
+    'Fallecido'.  The standard weights are each band's share of all such
+    lines.  A group's standardised fatality is the weighted mean of its band
+    fatalities over the bands it has (weights renormalised to those bands).
+    The group-band table is small, so the weights are derived from it rather
+    than from another scan.
     """
     aged = cases.select(
-        "department",
+        group.alias("_group"),
         age_band(age_years("age"), width).alias("age_band"),
         (F.col("care_status") == DECEASED).cast("int").alias("died"),
     ).where(F.col("age_band").isNotNull())
-    cells = aged.groupBy("department", "age_band").agg(
-        _n().alias("n"), F.sum("died").alias("deaths")
-    )
+    cells = aged.groupBy("_group", "age_band").agg(_n().alias("n"), F.sum("died").alias("deaths"))
     bands = cells.groupBy("age_band").agg(F.sum("n").alias("band_n"))
     total = bands.agg(F.sum("band_n")).scalar()
     weighted = cells.join(bands, "age_band").withColumn("weight", F.col("band_n") / total)
-    return weighted.groupBy("department").agg(
+    return weighted.groupBy("_group").agg(
         F.sum("n").alias("n_cases"),
         F.sum("deaths").alias("n_deceased"),
         (F.sum("deaths") / F.sum("n")).alias("crude_fatality"),
@@ -119,6 +116,27 @@ def age_standardised_fatality_by_department(cases: DataFrame, width: int = 10) -
     )
 
 
+def age_standardised_fatality_by_department(cases: DataFrame, width: int = 10) -> DataFrame:
+    """Fatality per department, crude and standardised to the age mix of all cases.
+
+    Standardising lets departments with older or younger cases compare fairly.
+    """
+    result = _standardised_fatality(cases, F.col("department"), width)
+    return result.withColumnRenamed("_group", "department")
+
+
+def fatality_trend_by_month(cases: DataFrame, width: int = 10) -> DataFrame:
+    """Fatality per month of diagnosis, crude and standardised to the age mix of all cases.
+
+    The month is the first day of the diagnosis date's month (null without a
+    diagnosis date).  Standardising separates changes in outcome from changes
+    in who was diagnosed.
+    """
+    month = F.trunc(milestone_date("diagnosed_at"), "month")
+    result = _standardised_fatality(cases, month, width)
+    return result.withColumnRenamed("_group", "diagnosis_month")
+
+
 def age_sex_pyramid(cases: DataFrame, width: int = 5) -> DataFrame:
     """Lines per five-year age band and upper-cased sex."""
     return count_by(
@@ -335,6 +353,18 @@ AGE_STANDARDISED_FATALITY_BY_DEPARTMENT_SQL = (
     "SUM(weight * deaths / n) / SUM(weight) AS standardised_fatality "
     "FROM c JOIN w USING (age_band) GROUP BY department"
 )
+FATALITY_TREND_BY_MONTH_SQL = (
+    f"WITH a AS (SELECT CAST(date_trunc('month', {_DIAG}) AS DATE) AS diagnosis_month, "
+    f"{band_sql(_AGE, 10)} AS age_band, "
+    "CASE WHEN care_status = 'Fallecido' THEN 1 ELSE 0 END AS died FROM case_reports "
+    f"WHERE {_AGE} IS NOT NULL), "
+    "c AS (SELECT diagnosis_month, age_band, COUNT(*) AS n, SUM(died) AS deaths FROM a GROUP BY ALL), "
+    "w AS (SELECT age_band, SUM(n) / (SELECT SUM(n) FROM c) AS weight FROM c GROUP BY age_band) "
+    "SELECT diagnosis_month, CAST(SUM(n) AS BIGINT) AS n_cases, CAST(SUM(deaths) AS BIGINT) AS n_deceased, "
+    "SUM(deaths) / SUM(n) AS crude_fatality, "
+    "SUM(weight * deaths / n) / SUM(weight) AS standardised_fatality "
+    "FROM c JOIN w USING (age_band) GROUP BY diagnosis_month"
+)
 AGE_SEX_PYRAMID_SQL = (
     f"SELECT {band_sql(_AGE, 5)} AS age_band, upper(sex) AS sex, COUNT(*) AS n_cases "
     "FROM case_reports GROUP BY ALL"
