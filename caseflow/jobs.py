@@ -388,6 +388,11 @@ def active_cases_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.active_cases_curve(cases_table(spark, data_dir))
 
 
+def recovery_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier share of cases not yet recovered, by days since diagnosis, per age band."""
+    return breakdowns.recovery_survival_curve(cases_table(spark, data_dir))
+
+
 def daily_epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """New lines per diagnosis date and the running total."""
     return breakdowns.daily_epidemic_curve(cases_table(spark, data_dir))

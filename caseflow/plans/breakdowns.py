@@ -247,6 +247,63 @@ def reporting_delay_by_department(cases: DataFrame) -> DataFrame:
     )
 
 
+def recovery_survival_curve(cases: DataFrame, width: int = 10) -> DataFrame:
+    """Kaplan-Meier share of cases not yet recovered, by days since diagnosis, per age band.
+
+    Lines with a diagnosis date enter at day 0.  A line with care status
+    exactly 'Recuperado' and a recovery date recovers on day recovery_days;
+    a line with care status 'Fallecido' and a death date leaves the risk set
+    (censored) on its day of death; every other line is censored at the line
+    list's cut-off (its latest notification date).  Lines whose exit day
+    would be negative are left out.  Per age band (null a band) and exit day:
+    ``n_at_risk`` (lines still in the risk set that day), ``n_recovered``,
+    ``n_censored`` and ``not_recovered``, the product of (1 - recovered / at
+    risk) over days up to this one.
+
+    Lines are reduced to counts per (band, day) first; the running sums run
+    per band over at most one row per day.
+    """
+    status = F.col("care_status")
+    diagnosis = milestone_date("diagnosed_at")
+    cutoff = cases.agg(F.max(leading_date("notified_at"))).scalar()
+    # Null-safe flags: a line with a null status is neither recovered nor deceased.
+    recovered = F.coalesce(
+        (status == RECOVERED) & milestone_date("recovered_at").isNotNull(), F.lit(False)
+    )
+    deceased = F.coalesce(
+        (status == DECEASED) & milestone_date("died_at").isNotNull(), F.lit(False)
+    )
+    exit_day = (
+        F.when(recovered, F.datediff(milestone_date("recovered_at"), diagnosis))
+        .when(deceased, F.datediff(milestone_date("died_at"), diagnosis))
+        .otherwise(F.datediff(cutoff, diagnosis))
+    )
+    exits = cases.select(
+        age_band(age_years("age"), width).alias("age_band"),
+        exit_day.alias("day"),
+        recovered.alias("recovered"),
+    ).where(F.col("day") >= 0)
+    per_day = exits.groupBy("age_band", "day").agg(
+        F.count_if("recovered").alias("n_recovered"),
+        F.count_if(~F.col("recovered")).alias("n_censored"),
+    )
+    band = Window.partitionBy("age_band")
+    earlier = band.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = band.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.col("n_recovered") + F.col("n_censored")
+    at_risk = F.sum(left).over(band) - F.coalesce(F.sum(left).over(earlier), F.lit(0))
+    curve = per_day.withColumn("n_at_risk", at_risk.cast("bigint"))
+    step = F.lit(1.0) - F.col("n_recovered") / F.col("n_at_risk")
+    # A day on which every line at risk recovers takes the curve to 0 for good.
+    emptied = F.max((step <= 0).cast("int")).over(so_far) > 0
+    not_recovered = F.when(emptied, F.lit(0.0)).otherwise(
+        F.exp(F.sum(F.log(F.when(step > 0, step))).over(so_far))
+    )
+    return curve.withColumn("not_recovered", not_recovered).select(
+        "age_band", "day", "n_at_risk", "n_recovered", "n_censored", "not_recovered"
+    )
+
+
 def daily_epidemic_curve(cases: DataFrame) -> DataFrame:
     """New lines per diagnosis date and the running total.
 
@@ -426,6 +483,22 @@ ACTIVE_CASES_CURVE_SQL = (
     "SELECT day, new_cases, closed_cases, "
     "CAST(SUM(new_cases - closed_cases) OVER (ORDER BY day) AS BIGINT) AS active_cases FROM daily"
 )
+RECOVERY_SURVIVAL_CURVE_SQL = (
+    f"WITH cut AS (SELECT MAX({_NOTIFIED}) AS d FROM case_reports), "
+    f"x AS (SELECT {band_sql(_AGE, 10)} AS age_band, "
+    f"care_status = 'Recuperado' AND {_REC} IS NOT NULL AS rec, "
+    f"care_status = 'Fallecido' AND {_DIED} IS NOT NULL AS dead, "
+    f"{_DIAG} AS diag, {_REC} AS r, {_DIED} AS dd FROM case_reports), "
+    "e AS (SELECT age_band, COALESCE(rec, false) AS rec, CAST(CASE WHEN rec THEN r - diag "
+    "WHEN dead THEN dd - diag ELSE (SELECT d FROM cut) - diag END AS INTEGER) AS day FROM x), "
+    "p AS (SELECT age_band, day, COUNT(*) FILTER (WHERE rec) AS n_recovered, "
+    "COUNT(*) FILTER (WHERE NOT rec) AS n_censored FROM e WHERE day >= 0 GROUP BY ALL), "
+    "q AS (SELECT *, CAST(SUM(n_recovered + n_censored) OVER (PARTITION BY age_band ORDER BY day "
+    "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS BIGINT) AS n_at_risk FROM p) "
+    "SELECT age_band, day, n_at_risk, n_recovered, n_censored, "
+    "product(1.0 - n_recovered / n_at_risk) OVER (PARTITION BY age_band ORDER BY day "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS not_recovered FROM q"
+)
 DAILY_EPIDEMIC_CURVE_SQL = (
     f"WITH d AS (SELECT {_DIAG} AS diagnosis_date, COUNT(*) AS new_cases FROM case_reports "
     f"WHERE {_DIAG} IS NOT NULL GROUP BY ALL) "

@@ -174,3 +174,15 @@ def test_overview_outputs(spark, cases):
     assert set(outputs) == {"overview", "preview", "columns", "gender_labels", "top_departments"}
     assert outputs["preview"].count() == 9
     assert [r.column_name for r in outputs["columns"].collect()][:2] == ["case_id", "notified_at"]
+
+
+def test_recovery_survival_on_the_edge_lines(spark, cases):
+    from caseflow.plans.breakdowns import recovery_survival_curve
+
+    rows = {(r.age_band, r.day): r for r in recovery_survival_curve(cases).collect()}
+    # Band 20-29: case 1 recovers on day 14; band 30-39: case 2 recovers on day 1, case 7 on day 14.
+    assert rows[(20, 14)].n_recovered == 1 and rows[(20, 14)].not_recovered == 0.0
+    assert rows[(30, 1)].n_at_risk == 2 and rows[(30, 1)].not_recovered == 0.5
+    assert rows[(30, 14)].not_recovered == 0.0
+    # Case 5 died three days before diagnosis: a negative exit day leaves it out.
+    assert all(day >= 0 for _, day in rows)
