@@ -39,6 +39,11 @@ SPARK_ONLY = PER_LINE + [
     jobs.growth_rate_by_department,
     jobs.median_recovery_days_by_age_band,
     jobs.approx_distinct_case_ids,
+    jobs.active_cases_curve,
+    jobs.recovery_survival_curve,
+    jobs.fatality_trend_by_month,
+    jobs.age_standardised_fatality_by_department,
+    jobs.care_status_at_cutoff,
 ]
 
 
