@@ -35,7 +35,7 @@ from caseflow.sources.tables import (
     table_path,
 )
 from caseflow.sources.typed import parse_failure_counts, type_line_list, write_typed_cases
-from caseflow.storage import fresh_work_dir, read_latest_run
+from caseflow.storage import fresh_work_dir, is_directory, read_latest_run
 from caseflow.streaming import feed as stream_feed
 from caseflow.streaming import notifications as stream_notifications
 from caseflow.streaming.runner import (
@@ -562,7 +562,7 @@ def department_outcome_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     path = table_path(data_dir, name)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return read_stream(spark, path, schema)
     return read_stream(spark, data_dir, schema, file_glob=os.path.basename(path))
 

@@ -43,6 +43,14 @@ def fresh_work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "caseflow", job, uuid.uuid4().hex)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark is configured for."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def new_run_id() -> str:
     """A run id that sorts by start time (UTC), unique across concurrent runs."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
