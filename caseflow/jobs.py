@@ -427,6 +427,11 @@ def milestone_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.milestone_text_audit(cases_table(spark, data_dir))
 
 
+def outcome_date_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per notification week: closed lines and how many carry a readable outcome date."""
+    return quality.outcome_date_completeness(cases_table(spark, data_dir))
+
+
 def invalid_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose age text is present but is not a number in the int range."""
     return quality.invalid_ages(cases_table(spark, data_dir))

@@ -90,6 +90,31 @@ def milestone_text_audit(cases: DataFrame) -> DataFrame:
     )
 
 
+def outcome_date_completeness(cases: DataFrame) -> DataFrame:
+    """Per notification week: closed lines and how many carry a readable outcome date.
+
+    The week is the Monday of the notification date (null without one).
+    Closed lines have care status exactly 'Recuperado' or 'Fallecido'; their
+    outcome date is the recovery or death date.  ``completeness`` is dated
+    closed lines over closed lines, null for a week without closed lines.
+    One aggregate over the line list.
+    """
+    status = F.col("care_status")
+    recovered = status == RECOVERED
+    deceased = status == DECEASED
+    week = F.date_trunc("week", leading_date("notified_at")).cast("date")
+    counts = cases.groupBy(week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(recovered).alias("n_recovered"),
+        F.count_if(recovered & milestone_date("recovered_at").isNotNull()).alias("n_recovered_dated"),
+        F.count_if(deceased).alias("n_deceased"),
+        F.count_if(deceased & milestone_date("died_at").isNotNull()).alias("n_deceased_dated"),
+    )
+    closed = F.col("n_recovered") + F.col("n_deceased")
+    dated = F.col("n_recovered_dated") + F.col("n_deceased_dated")
+    return counts.withColumn("completeness", F.when(closed > 0, dated / closed))
+
+
 def invalid_ages(cases: DataFrame) -> DataFrame:
     """Lines whose age text is present but is not a number in the int range."""
     return cases.where(F.col("age").isNotNull() & age_years("age").isNull()).select("case_id", "age")
@@ -222,6 +247,16 @@ MILESTONE_TEXT_AUDIT_SQL = " UNION ALL ".join(
     "FROM case_reports"
     for c in MILESTONE_COLUMNS
 )
+OUTCOME_DATE_COMPLETENESS_SQL = (
+    f"WITH c AS (SELECT CAST(date_trunc('week', {leading_date_sql('notified_at')}) AS DATE) AS week_start, "
+    "COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE care_status = 'Recuperado') AS n_recovered, "
+    f"COUNT(*) FILTER (WHERE care_status = 'Recuperado' AND {date_sql('recovered_at')} IS NOT NULL) "
+    "AS n_recovered_dated, COUNT(*) FILTER (WHERE care_status = 'Fallecido') AS n_deceased, "
+    f"COUNT(*) FILTER (WHERE care_status = 'Fallecido' AND {date_sql('died_at')} IS NOT NULL) "
+    "AS n_deceased_dated FROM case_reports GROUP BY ALL) "
+    "SELECT *, CASE WHEN n_recovered + n_deceased > 0 THEN (n_recovered_dated + n_deceased_dated) "
+    "/ (n_recovered + n_deceased) END AS completeness FROM c"
+)
 INVALID_AGES_SQL = (
     f"SELECT case_id, age FROM case_reports WHERE age IS NOT NULL AND {age_sql()} IS NULL"
 )
