@@ -454,7 +454,9 @@ def late_reported_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """City codes used by lines but absent from the municipality list, with their lines."""
-    return quality.unknown_city_codes(cases_table(spark, data_dir), municipalities_table(spark, data_dir))
+    return quality.unknown_city_codes(
+        cases_table(spark, data_dir), municipalities_table(spark, data_dir)
+    )
 
 
 def department_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,7 +475,9 @@ def orphan_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cases_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipality with its official names and lines, 0 where none."""
-    return geography.cases_by_municipality(cases_table(spark, data_dir), municipalities_table(spark, data_dir))
+    return geography.cases_by_municipality(
+        cases_table(spark, data_dir), municipalities_table(spark, data_dir)
+    )
 
 
 def incidence_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,7 +507,9 @@ def apply_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_status_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per care status at the line list's cut-off."""
-    return feed.care_status_at_cutoff(cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir))
+    return feed.care_status_at_cutoff(
+        cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir)
+    )
 
 
 def current_care_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

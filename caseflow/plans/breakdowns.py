@@ -417,7 +417,8 @@ FATALITY_TREND_BY_MONTH_SQL = (
     f"WHERE {_AGE} IS NOT NULL), "
     "c AS (SELECT diagnosis_month, age_band, COUNT(*) AS n, SUM(died) AS deaths FROM a GROUP BY ALL), "
     "w AS (SELECT age_band, SUM(n) / (SELECT SUM(n) FROM c) AS weight FROM c GROUP BY age_band) "
-    "SELECT diagnosis_month, CAST(SUM(n) AS BIGINT) AS n_cases, CAST(SUM(deaths) AS BIGINT) AS n_deceased, "
+    "SELECT diagnosis_month, CAST(SUM(n) AS BIGINT) AS n_cases, "
+    "CAST(SUM(deaths) AS BIGINT) AS n_deceased, "
     "SUM(deaths) / SUM(n) AS crude_fatality, "
     "SUM(weight * deaths / n) / SUM(weight) AS standardised_fatality "
     "FROM c JOIN w USING (age_band) GROUP BY diagnosis_month"

@@ -51,7 +51,8 @@ def parsed_ages(cases: DataFrame) -> DataFrame:
 
 def diagnosis_dates(cases: DataFrame) -> DataFrame:
     """Per line, the diagnosis text and its date."""
-    return cases.select("case_id", "diagnosed_at", milestone_date("diagnosed_at").alias("diagnosis_date"))
+    date = milestone_date("diagnosed_at").alias("diagnosis_date")
+    return cases.select("case_id", "diagnosed_at", date)
 
 
 def upper_sex_codes(cases: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def recovery_labels(cases: DataFrame) -> DataFrame:
 def recovery_period_texts(cases: DataFrame) -> DataFrame:
     """Per line, the recovery year and month joined by ``concat`` (null if either is null)."""
     d = milestone_date("recovered_at")
-    return cases.select("case_id", F.concat(year_text(d), F.lit(""), month_text(d)).alias("recovery_period"))
+    period = F.concat(year_text(d), F.lit(""), month_text(d)).alias("recovery_period")
+    return cases.select("case_id", period)
 
 
 def sorted_department_counts(cases: DataFrame) -> DataFrame:

@@ -112,7 +112,8 @@ CASES_BY_MUNICIPALITY_SQL = (
 )
 INCIDENCE_BY_DEPARTMENT_SQL = (
     "WITH c AS (SELECT city_code, COUNT(*) AS n FROM case_reports GROUP BY city_code), "
-    "d AS (SELECT m.department_code, m.department_name, CAST(COALESCE(SUM(c.n), 0) AS BIGINT) AS n_cases, "
+    "d AS (SELECT m.department_code, m.department_name, "
+    "CAST(COALESCE(SUM(c.n), 0) AS BIGINT) AS n_cases, "
     "CAST(SUM(m.population) AS BIGINT) AS population FROM municipalities m "
     "LEFT JOIN c USING (city_code) GROUP BY ALL) "
     "SELECT *, CASE WHEN population > 0 THEN n_cases * 100000.0 / population END AS incidence FROM d"
@@ -129,7 +130,8 @@ GROWTH_RATE_BY_DEPARTMENT_SQL = (
     "g AS (SELECT deps.department_name, t.t, COALESCE(c.c, 0) AS c FROM deps CROSS JOIN t "
     "LEFT JOIN c ON c.department_name = deps.department_name AND c.t = t.t), "
     "s AS (SELECT department_name, CAST(SUM(c) AS BIGINT) AS n_window, "
-    "CASE WHEN abs(regr_slope(ln(1 + c), t)) < 1e-12 THEN 0.0 ELSE regr_slope(ln(1 + c), t) END AS slope "
+    "CASE WHEN abs(regr_slope(ln(1 + c), t)) < 1e-12 THEN 0.0 "
+    "ELSE regr_slope(ln(1 + c), t) END AS slope "
     "FROM g GROUP BY department_name) "
     "SELECT department_name, n_window, slope AS growth_rate, "
     "CASE WHEN slope > 0 THEN ln(2) / slope END AS doubling_days FROM s"

@@ -126,7 +126,10 @@ def death_risk_model(
         probability = vector_to_array("probability")[1]
         tested = model.transform(weighted.where(F.col("held_out")))
         auc = BinaryClassificationEvaluator(
-            rawPredictionCol="rawPrediction", labelCol="label", weightCol="weight", metricName="areaUnderROC"
+            rawPredictionCol="rawPrediction",
+            labelCol="label",
+            weightCol="weight",
+            metricName="areaUnderROC",
         ).evaluate(tested)
         weight = F.col("weight")
         summary = tested.agg(
@@ -204,7 +207,9 @@ def department_outcome_clusters(cases: DataFrame, k: int = 4, seed: int = 7) ->
     cached = profiles.persist()
     try:
         assembler = VectorAssembler(inputCols=_PROFILE_FEATURES, outputCol="raw_features")
-        scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+        scaler = StandardScaler(
+            inputCol="raw_features", outputCol="features", withMean=True, withStd=True
+        )
         kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)
         model = Pipeline(stages=[assembler, scaler, kmeans]).fit(cached)
     finally:

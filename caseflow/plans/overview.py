@@ -125,7 +125,8 @@ def covid_overview(cases: DataFrame) -> DataFrame:
         F.col("ethnic_group").isNotNull().cast("int").alias("is_ethnic"),
     )
     keys = ["health_status", "care_status", "department", "sex"]
-    grouped = prepared.groupingSets([[], ["health_status"], ["care_status"], ["department"], ["sex"]], *keys).agg(
+    sets = [[], ["health_status"], ["care_status"], ["department"], ["sex"]]
+    grouped = prepared.groupingSets(sets, *keys).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
         F.sum("is_ethnic").alias("n_ethnic"),
@@ -140,7 +141,10 @@ def covid_overview(cases: DataFrame) -> DataFrame:
         ),
     ).otherwise(F.array(_section("department", F.col("department"), n)))
     rows = (
-        F.when(gid == _TOTAL, F.array(_section("total", None, n), _section("ethnic_total", None, n_ethnic)))
+        F.when(
+            gid == _TOTAL,
+            F.array(_section("total", None, n), _section("ethnic_total", None, n_ethnic)),
+        )
         .when(gid == _HEALTH, F.array(_section("health_status", F.col("health_status"), n)))
         .when(gid == _CARE, F.array(_section("care_status", F.col("care_status"), n)))
         .when(gid == _DEPARTMENT, department_rows)
@@ -149,7 +153,9 @@ def covid_overview(cases: DataFrame) -> DataFrame:
     return grouped.select(F.inline(rows))
 
 
-def overview_outputs(cases: DataFrame, people: DataFrame, k: int = 20, n: int = 20) -> dict[str, DataFrame]:
+def overview_outputs(
+    cases: DataFrame, people: DataFrame, k: int = 20, n: int = 20
+) -> dict[str, DataFrame]:
     """All results of the overview job, by name."""
     return {
         "overview": covid_overview(cases),

@@ -248,7 +248,8 @@ MILESTONE_TEXT_AUDIT_SQL = " UNION ALL ".join(
     for c in MILESTONE_COLUMNS
 )
 OUTCOME_DATE_COMPLETENESS_SQL = (
-    f"WITH c AS (SELECT CAST(date_trunc('week', {leading_date_sql('notified_at')}) AS DATE) AS week_start, "
+    "WITH c AS (SELECT "
+    f"CAST(date_trunc('week', {leading_date_sql('notified_at')}) AS DATE) AS week_start, "
     "COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE care_status = 'Recuperado') AS n_recovered, "
     f"COUNT(*) FILTER (WHERE care_status = 'Recuperado' AND {date_sql('recovered_at')} IS NOT NULL) "
     "AS n_recovered_dated, COUNT(*) FILTER (WHERE care_status = 'Fallecido') AS n_deceased, "
@@ -286,7 +287,8 @@ UNKNOWN_CITY_CODES_SQL = (
     "(SELECT city_code FROM municipalities) GROUP BY city_code"
 )
 DEPARTMENT_SPELLING_VARIANTS_SQL = (
-    "WITH o AS (SELECT DISTINCT department_name, lower(trim(strip_accents(nfc_normalize(department_name)))) AS f "
+    "WITH o AS (SELECT DISTINCT department_name, "
+    "lower(trim(strip_accents(nfc_normalize(department_name)))) AS f "
     "FROM municipalities), "
     "t AS (SELECT department, COUNT(*) AS n_cases FROM case_reports WHERE department IS NOT NULL "
     "AND department NOT IN (SELECT department_name FROM municipalities) GROUP BY department) "
