@@ -103,9 +103,12 @@ def _standardised_fatality(cases: DataFrame, group: F.Column, width: int) -> Dat
         (F.col("care_status") == DECEASED).cast("int").alias("died"),
     ).where(F.col("age_band").isNotNull())
     cells = aged.groupBy("_group", "age_band").agg(_n().alias("n"), F.sum("died").alias("deaths"))
+    # One row per age band, so this unpartitioned window holds a handful of rows.
     bands = cells.groupBy("age_band").agg(F.sum("n").alias("band_n"))
-    total = bands.agg(F.sum("band_n")).scalar()
-    weighted = cells.join(bands, "age_band").withColumn("weight", F.col("band_n") / total)
+    weights = bands.select(
+        "age_band", (F.col("band_n") / F.sum("band_n").over(Window.partitionBy())).alias("weight")
+    )
+    weighted = cells.join(weights, "age_band")
     return weighted.groupBy("_group").agg(
         F.sum("n").alias("n_cases"),
         F.sum("deaths").alias("n_deceased"),

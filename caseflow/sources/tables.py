@@ -60,7 +60,9 @@ def with_line_order(df: DataFrame) -> DataFrame:
     )
     if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
         ranked = F.broadcast(ranked)
-    ordered = located.join(ranked, "_file")
+    # Every line's file is in ``ranked``, so a left join keeps every line; unlike an
+    # inner join, Catalyst removes it from plans that never read the order.
+    ordered = located.join(ranked, "_file", "left")
     order = F.shiftleft(F.col("_file_rank"), _ROW_BITS) + F.col("_row")
     return ordered.withColumn(LINE_ORDER, order).drop("_file", "_row", "_file_rank")
 
