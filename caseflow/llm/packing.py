@@ -21,7 +21,7 @@ from caseflow.llm.batches import small_batches, texts_of
 from caseflow.llm.byte_bpe import byte_bpe
 
 # Pieces of one length are numbered in groups of about this many.
-_GROUP_ROWS = 200_000
+_GROUP_ROWS = 500
 
 
 def token_pieces(
