@@ -15,6 +15,7 @@ import sys
 from caseflow import jobs
 
 _TABLE_READERS = {"cases_table", "updates_table", "municipalities_table", "people_table"}
+_PARAMETERS = ["spark", "data_dir"]
 
 
 def available_jobs() -> dict:
@@ -23,7 +24,7 @@ def available_jobs() -> dict:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_") or name in _TABLE_READERS:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+        if list(inspect.signature(fn).parameters) in (_PARAMETERS, [*_PARAMETERS, "work_dir"]):
             found[name] = fn
     return found
 
@@ -33,6 +34,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, e.g. covid_overview")
     parser.add_argument("data_dir", nargs="?", help="folder holding the case tables")
     parser.add_argument("output", nargs="?", help="new folder for the result (Parquet)")
+    parser.add_argument(
+        "--work-dir",
+        help="folder for the tables, stream checkpoints and models that a job keeps; given again, "
+        "a stream goes on where it stopped",
+    )
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -43,11 +49,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and output are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; use --list")
+    if args.work_dir and "work_dir" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} keeps nothing, so it takes no --work-dir")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"caseflow {args.job}").getOrCreate()
-    registry[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
+    kept = {"work_dir": args.work_dir} if args.work_dir else {}
+    registry[args.job](spark, args.data_dir, **kept).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

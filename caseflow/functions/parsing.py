@@ -15,9 +15,9 @@ from pyspark.sql.types import DecimalType
 # A date at the start of a text: four-digit year, two-digit month and day.
 _LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # ... followed by nothing, 'T' or a space (a milestone such as 2020-03-31T23:50:00.000).
-_MILESTONE_DATE = _LEADING_DATE + r"([T ]|$)"
+_MILESTONE_DATE = _LEADING_DATE + r"([T ]|\z)"
 # A full local time: date, optionally 'T' or space and HH:mm:ss with an optional fraction.
-_MILESTONE_TIME = _LEADING_DATE + r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+_MILESTONE_TIME = _LEADING_DATE + r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 # Wide enough for any int with room for a long fraction, so truncation sees the
 # written digits rather than a rounded double.
@@ -35,7 +35,10 @@ def age_years(c: Column | str) -> Column:
     is truncated toward zero: ' 45 ' and '45.9' give 45.  Text that is not a
     number ('desconocido'), and numbers outside the int range, give null.
     """
-    return F.trim(_col(c)).try_cast(_AGE_DECIMAL).try_cast("int")
+    text = F.trim(_col(c))
+    # Casts round long fractions, which could lift the age by a year.
+    cut = F.regexp_replace(text, r"(\.[0-9]{9})[0-9]+", "$1")
+    return F.when(F.length(text) > 10, cut).otherwise(text).try_cast(_AGE_DECIMAL).try_cast("int")
 
 
 def milestone_date(c: Column | str) -> Column:

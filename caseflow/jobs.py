@@ -69,7 +69,9 @@ def people_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loading -------------------------------------------------------------------
 
-def load_case_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_case_line_list(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write the typed case table and its parse-failure counts; return the written table.
 
     Ages become int and milestones local timestamps; every line and every
@@ -77,7 +79,7 @@ def load_case_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint folder and replaces nothing else.
     """
     raw = cases_table(spark, data_dir)
-    work = fresh_work_dir(spark, "load_case_line_list")
+    work = work_dir or fresh_work_dir(spark, "load_case_line_list")
     typed_dir = os.path.join(work, "cases")
     write_typed_cases(type_line_list(raw), typed_dir)
     parse_failure_counts(raw).write.parquet(os.path.join(work, "parse_failures"))
@@ -121,9 +123,14 @@ def run_deceased_patients_job(spark: SparkSession, data_dir: str, out_dir: str)
 
 # Overview job --------------------------------------------------------------
 
-def covid_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every figure of the overview job as rows ``(section, group_value, n_cases, avg_age)``."""
-    return overview.covid_overview(cases_table(spark, data_dir))
+def covid_overview(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The overview job: writes all outputs of ``run_overview_job`` and returns its figures as
+    rows ``(section, group_value, n_cases, avg_age)``.
+    """
+    work = work_dir or fresh_work_dir(spark, "covid_overview")
+    return spark.read.parquet(run_overview_job(spark, data_dir, work)["overview"])
 
 
 def total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,18 +254,20 @@ def days_to_death(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.days_to_death(cases_table(spark, data_dir))
 
 
-def recovered_patients_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recovered-patients job's per-line table; ``run_recovered_patients_job`` writes all its
-    outputs.
-    """
-    return outcomes.recovery_days(cases_table(spark, data_dir))
+def recovered_patients_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The recovered-patients job: writes its durations, count and cases per sex; returns the first."""
+    work = work_dir or fresh_work_dir(spark, "recovered_patients_report")
+    return spark.read.parquet(run_recovered_patients_job(spark, data_dir, work)["recovery_days"])
 
 
-def deceased_patients_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deceased-patients job's per-line table; ``run_deceased_patients_job`` writes all its
-    outputs.
-    """
-    return outcomes.days_to_death(cases_table(spark, data_dir))
+def deceased_patients_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The deceased-patients job: writes its durations and count; returns the first."""
+    work = work_dir or fresh_work_dir(spark, "deceased_patients_report")
+    return spark.read.parquet(run_deceased_patients_job(spark, data_dir, work)["days_to_death"])
 
 
 # Breakdowns ----------------------------------------------------------------
@@ -415,9 +424,11 @@ def case_id_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.case_id_summary(cases_table(spark, data_dir))
 
 
-def deduplicated_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_line_list(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write the deduplicated line list to a fresh folder and return it."""
-    table_dir = os.path.join(fresh_work_dir(spark, "deduplicated_line_list"), "cases")
+    table_dir = os.path.join(work_dir or fresh_work_dir(spark, "deduplicated_line_list"), "cases")
     quality.write_deduplicated_line_list(cases_table(spark, data_dir), table_dir)
     return read_latest_run(spark, table_dir)
 
@@ -496,11 +507,13 @@ def growth_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Change feed ---------------------------------------------------------------
 
-def apply_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_case_updates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write the current-state table and the quarantined changes; return the state."""
     cases = cases_table(spark, data_dir, with_order=True)
     paths = feed.publish_current_state(
-        cases, updates_table(spark, data_dir), fresh_work_dir(spark, "apply_case_updates")
+        cases, updates_table(spark, data_dir), work_dir or fresh_work_dir(spark, "apply_case_updates")
     )
     return read_latest_run(spark, paths["current_state"])
 
@@ -554,9 +567,11 @@ def approx_recovery_days_quartiles(spark: SparkSession, data_dir: str) -> DataFr
 
 # Models --------------------------------------------------------------------
 
-def death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_risk_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Train the death-risk model, save it and its hold-out evaluation, return the scores."""
-    work = fresh_work_dir(spark, "death_risk_model")
+    work = work_dir or fresh_work_dir(spark, "death_risk_model")
     result = models.death_risk_model(
         cases_table(spark, data_dir, with_order=True), model_path=os.path.join(work, "model")
     )
@@ -571,23 +586,29 @@ def department_outcome_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Streams -------------------------------------------------------------------
 
+# Files that a stream takes at a time: a failure repeats one such batch, not the backlog.
+FILES_PER_BATCH = 1_000
+
+
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     path = table_path(data_dir, name)
-    if is_directory(spark, path):
-        return read_stream(spark, path, schema)
-    return read_stream(spark, data_dir, schema, file_glob=os.path.basename(path))
+    glob = None if is_directory(spark, path) else os.path.basename(path)
+    return read_stream(spark, data_dir if glob else path, schema, glob, FILES_PER_BATCH)
 
 
 def _read_result(spark: SparkSession, path: str, stream: DataFrame, complete: bool = True) -> DataFrame:
     try:
-        return read_complete_result(spark, path) if complete else spark.read.parquet(path)
+        result = read_complete_result(spark, path) if complete else spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], stream.schema)
+        result = None
+    return spark.createDataFrame([], stream.schema) if result is None else result
 
 
-def daily_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_notification_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream the line list and count lines per notification date; return the final counts."""
-    work = fresh_work_dir(spark, "daily_notification_stream")
+    work = work_dir or fresh_work_dir(spark, "daily_notification_stream")
     counts = stream_notifications.daily_notification_counts(
         _stream_table(spark, data_dir, "case_reports", RAW_CASE_SCHEMA)
     )
@@ -595,9 +616,11 @@ def daily_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_result(spark, out, counts)
 
 
-def windowed_notifications_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_notifications_watermark(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream the line list into weekly counts closed after 21 days of lateness."""
-    work = fresh_work_dir(spark, "windowed_notifications_watermark")
+    work = work_dir or fresh_work_dir(spark, "windowed_notifications_watermark")
     weekly = stream_notifications.weekly_notifications(
         _stream_table(spark, data_dir, "case_reports", RAW_CASE_SCHEMA)
     )
@@ -605,9 +628,11 @@ def windowed_notifications_watermark(spark: SparkSession, data_dir: str) -> Data
     return _read_result(spark, out, weekly, complete=False)
 
 
-def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_status_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream the change feed and keep the latest status per case; return the final table."""
-    work = fresh_work_dir(spark, "latest_status_stream")
+    work = work_dir or fresh_work_dir(spark, "latest_status_stream")
     latest = stream_feed.latest_status_updates(
         _stream_table(spark, data_dir, "case_updates", UPDATE_SCHEMA)
     )
@@ -618,9 +643,11 @@ def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], latest.schema)
 
 
-def status_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_change_counts_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream the change feed and count distinct changes per date and status."""
-    work = fresh_work_dir(spark, "status_change_counts_stream")
+    work = work_dir or fresh_work_dir(spark, "status_change_counts_stream")
     counts = stream_feed.status_change_counts(
         _stream_table(spark, data_dir, "case_updates", UPDATE_SCHEMA)
     )

@@ -48,11 +48,15 @@ def exclusive_prefix_max(df: DataFrame, key: str, value: str, bits: int = 16) ->
             current = current.groupBy(F.shiftright("_k", bits).alias("_k")).agg(
                 F.max("_v").alias("_v")
             )
-    # The level-0 windows already hold one row per key; join the coarser levels to it.
-    result = prefixes[0].select(
-        "_k0", "_p0", *[F.shiftright("_k0", bits * j).alias(f"_k{j}") for j in range(1, levels)]
-    )
-    for level in range(1, levels):
-        result = result.join(prefixes[level], f"_k{level}", "left")
-    prior = F.greatest(*[F.col(f"_p{j}") for j in range(levels)])
-    return result.select(F.col("_k0").alias(key), prior.alias("prior_max"))
+    # From the top down, each level takes over what the coarser ones know.  The table of all
+    # keys is joined last and once, where at most ``2**bits`` of them share a value.
+    known = prefixes[-1]
+    for level in reversed(range(levels - 1)):
+        coarser, own, above = f"_k{level + 1}", f"_p{level}", f"_p{level + 1}"
+        known = (
+            prefixes[level]
+            .withColumn(coarser, F.shiftright(f"_k{level}", bits))
+            .join(known, coarser, "left")
+            .select(f"_k{level}", F.greatest(own, above).alias(own))
+        )
+    return known.select(F.col("_k0").alias(key), F.col("_p0").alias("prior_max"))

@@ -36,9 +36,10 @@ def approx_distinct_case_ids(cases: DataFrame) -> DataFrame:
 
 def approx_distinct_cities_by_department(cases: DataFrame) -> DataFrame:
     """Estimated distinct typed city names per department value (within 5%)."""
+    named = F.concat(F.lit("="), "city")  # sketches ignore empty texts
     return cases.groupBy("department").agg(
         F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg("city", CITY_SKETCH_LG)), F.lit(0)
+            F.hll_sketch_estimate(F.hll_sketch_agg(named, CITY_SKETCH_LG)), F.lit(0)
         ).alias("n_cities")
     )
 

@@ -103,12 +103,9 @@ def _standardised_fatality(cases: DataFrame, group: F.Column, width: int) -> Dat
         (F.col("care_status") == DECEASED).cast("int").alias("died"),
     ).where(F.col("age_band").isNotNull())
     cells = aged.groupBy("_group", "age_band").agg(_n().alias("n"), F.sum("died").alias("deaths"))
-    # One row per age band, so this unpartitioned window holds a handful of rows.
-    bands = cells.groupBy("age_band").agg(F.sum("n").alias("band_n"))
-    weights = bands.select(
-        "age_band", (F.col("band_n") / F.sum("band_n").over(Window.partitionBy())).alias("weight")
-    )
-    weighted = cells.join(weights, "age_band")
+    # One row per group and age band, so the window over all of them is small.
+    in_band = F.sum("n").over(Window.partitionBy("age_band"))
+    weighted = cells.withColumn("weight", in_band / F.sum("n").over(Window.partitionBy()))
     return weighted.groupBy("_group").agg(
         F.sum("n").alias("n_cases"),
         F.sum("deaths").alias("n_deceased"),
@@ -256,9 +253,10 @@ def recovery_survival_curve(cases: DataFrame, width: int = 10) -> DataFrame:
     Lines with a diagnosis date enter at day 0.  A line with care status
     exactly 'Recuperado' and a recovery date recovers on day recovery_days;
     a line with care status 'Fallecido' and a death date leaves the risk set
-    (censored) on its day of death; every other line is censored at the line
-    list's cut-off (its latest notification date).  Lines whose exit day
-    would be negative are left out.  Per age band (null a band) and exit day:
+    (censored) on its day of death; a closed line whose outcome date is
+    missing or lies before the diagnosis is censored on day 0, as nothing is
+    known of it after that; every other line is censored at the line list's
+    cut-off (its latest notification date).  Per age band (null a band) and exit day:
     ``n_at_risk`` (lines still in the risk set that day), ``n_recovered``,
     ``n_censored`` and ``not_recovered``, the product of (1 - recovered / at
     risk) over days up to this one.
@@ -269,23 +267,22 @@ def recovery_survival_curve(cases: DataFrame, width: int = 10) -> DataFrame:
     status = F.col("care_status")
     diagnosis = milestone_date("diagnosed_at")
     cutoff = cases.agg(F.max(leading_date("notified_at"))).scalar()
-    # Null-safe flags: a line with a null status is neither recovered nor deceased.
-    recovered = F.coalesce(
-        (status == RECOVERED) & milestone_date("recovered_at").isNotNull(), F.lit(False)
-    )
-    deceased = F.coalesce(
-        (status == DECEASED) & milestone_date("died_at").isNotNull(), F.lit(False)
-    )
-    exit_day = (
-        F.when(recovered, F.datediff(milestone_date("recovered_at"), diagnosis))
-        .when(deceased, F.datediff(milestone_date("died_at"), diagnosis))
+    to_recovery = F.datediff(milestone_date("recovered_at"), diagnosis)
+    to_death = F.datediff(milestone_date("died_at"), diagnosis)
+    # Null-safe: a line with a null status or no date has not recovered.
+    recovered = F.coalesce((status == RECOVERED) & (to_recovery >= 0), F.lit(False))
+    last_day = (
+        F.when(status == RECOVERED, to_recovery)
+        .when(status == DECEASED, to_death)
         .otherwise(F.datediff(cutoff, diagnosis))
     )
+    # The greatest value that isn't null.
+    exit_day = F.when(diagnosis.isNotNull(), F.greatest(last_day, F.lit(0)))
     exits = cases.select(
         age_band(age_years("age"), width).alias("age_band"),
         exit_day.alias("day"),
         recovered.alias("recovered"),
-    ).where(F.col("day") >= 0)
+    ).where(F.col("day").isNotNull())
     per_day = exits.groupBy("age_band", "day").agg(
         F.count_if("recovered").alias("n_recovered"),
         F.count_if(~F.col("recovered")).alias("n_censored"),
@@ -329,9 +326,9 @@ def active_cases_curve(cases: DataFrame) -> DataFrame:
 
     A line with a diagnosis date is active from that date until its outcome
     date (recovery date for care status exactly 'Recuperado', death date for
-    'Fallecido'), the outcome day excluded; without an outcome date it stays
-    active.  An outcome dated on or before the diagnosis means the line is
-    never active.  Each line yields at most two events (+1 on diagnosis, -1 on
+    'Fallecido'), the outcome day excluded; a line with any other status stays
+    active.  A closed line whose outcome date is missing, or not after the
+    diagnosis, is never active.  Each line yields at most two events (+1 on diagnosis, -1 on
     its outcome), counted per day; running sums over the days, a table bounded
     by the calendar, give the curve.  One row per day with an event.
     """
@@ -342,7 +339,8 @@ def active_cases_curve(cases: DataFrame) -> DataFrame:
     )
     events = cases.select(
         diagnosis.alias("diagnosis_date"),
-        F.greatest(outcome, diagnosis).alias("close_date"),
+        # Of a closed line without an outcome date, the diagnosis is the greatest date known.
+        F.when(status.isin(RECOVERED, DECEASED), F.greatest(outcome, diagnosis)).alias("close_date"),
     ).where(F.col("diagnosis_date").isNotNull())
     stacked = events.selectExpr(
         "stack(2, diagnosis_date, 1, close_date, -1) AS (day, change)"
@@ -478,8 +476,8 @@ REPORTING_DELAY_BY_DEPARTMENT_SQL = (
     "MAX(delay) AS max_delay_days FROM r WHERE delay IS NOT NULL GROUP BY department"
 )
 ACTIVE_CASES_CURVE_SQL = (
-    f"WITH e AS (SELECT {_DIAG} AS d, greatest(CASE WHEN care_status = 'Recuperado' THEN {_REC} "
-    f"WHEN care_status = 'Fallecido' THEN {_DIED} END, {_DIAG}) AS c FROM case_reports "
+    f"WITH e AS (SELECT {_DIAG} AS d, CASE WHEN care_status = 'Recuperado' THEN greatest({_REC}, {_DIAG}) "
+    f"WHEN care_status = 'Fallecido' THEN greatest({_DIED}, {_DIAG}) END AS c FROM case_reports "
     f"WHERE {_DIAG} IS NOT NULL), "
     "v AS (SELECT d AS day, 1 AS change FROM e UNION ALL SELECT c, -1 FROM e WHERE c IS NOT NULL), "
     "daily AS (SELECT day, COUNT(*) FILTER (WHERE change > 0) AS new_cases, "
@@ -490,13 +488,13 @@ ACTIVE_CASES_CURVE_SQL = (
 RECOVERY_SURVIVAL_CURVE_SQL = (
     f"WITH cut AS (SELECT MAX({_NOTIFIED}) AS d FROM case_reports), "
     f"x AS (SELECT {band_sql(_AGE, 10)} AS age_band, "
-    f"care_status = 'Recuperado' AND {_REC} IS NOT NULL AS rec, "
-    f"care_status = 'Fallecido' AND {_DIED} IS NOT NULL AS dead, "
-    f"{_DIAG} AS diag, {_REC} AS r, {_DIED} AS dd FROM case_reports), "
-    "e AS (SELECT age_band, COALESCE(rec, false) AS rec, CAST(CASE WHEN rec THEN r - diag "
-    "WHEN dead THEN dd - diag ELSE (SELECT d FROM cut) - diag END AS INTEGER) AS day FROM x), "
+    f"COALESCE(care_status = 'Recuperado' AND {_REC} >= {_DIAG}, false) AS rec, CASE "
+    f"WHEN care_status = 'Recuperado' THEN COALESCE({_REC} - {_DIAG}, 0) "
+    f"WHEN care_status = 'Fallecido' THEN COALESCE({_DIED} - {_DIAG}, 0) "
+    f"ELSE (SELECT d FROM cut) - {_DIAG} END AS days FROM case_reports WHERE {_DIAG} IS NOT NULL), "
+    "e AS (SELECT age_band, rec, CAST(greatest(days, 0) AS INTEGER) AS day FROM x), "
     "p AS (SELECT age_band, day, COUNT(*) FILTER (WHERE rec) AS n_recovered, "
-    "COUNT(*) FILTER (WHERE NOT rec) AS n_censored FROM e WHERE day >= 0 GROUP BY ALL), "
+    "COUNT(*) FILTER (WHERE NOT rec) AS n_censored FROM e GROUP BY ALL), "
     "q AS (SELECT *, CAST(SUM(n_recovered + n_censored) OVER (PARTITION BY age_band ORDER BY day "
     "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS BIGINT) AS n_at_risk FROM p) "
     "SELECT age_band, day, n_at_risk, n_recovered, n_censored, "

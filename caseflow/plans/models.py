@@ -167,19 +167,26 @@ def score_with_saved_model(cases: DataFrame, model_path: str) -> DataFrame:
 
 
 def department_profiles(cases: DataFrame) -> DataFrame:
-    """Per department value: lines, age mix, fatality, recovery time and ethnic share."""
+    """Per department code: lines, age mix, fatality, recovery time and ethnic share.
+
+    The code is the first two digits of the municipality code, so spellings of a
+    department's name don't matter.  Recovery times leave out dates before the
+    diagnosis; a department without any has a null mean.
+    """
     age = age_years("age")
     days = F.when(
         F.col("care_status") == RECOVERED,
         F.datediff(milestone_date("recovered_at"), milestone_date("diagnosed_at")),
     )
-    return cases.groupBy("department").agg(
+    code = F.substring(F.col("city_code").cast("string"), 1, 2).cast("int")
+    coded = cases.withColumn("department_code", code).where(F.col("department_code").isNotNull())
+    return coded.groupBy("department_code").agg(
         F.count(F.lit(1)).alias("n_cases"),
         F.avg((age < 30).cast("double")).alias("share_under_30"),
         F.avg(((age >= 30) & (age < 60)).cast("double")).alias("share_30_to_59"),
         F.avg((age >= 60).cast("double")).alias("share_60_plus"),
         F.avg((F.col("care_status") == DECEASED).cast("double")).alias("fatality"),
-        F.avg(days).alias("mean_recovery_days"),
+        F.avg(F.when(days >= 0, days)).alias("mean_recovery_days"),
         F.avg(F.col("ethnic_group").isNotNull().cast("double")).alias("ethnic_share"),
     )
 
@@ -198,22 +205,27 @@ def department_outcome_clusters(cases: DataFrame, k: int = 4, seed: int = 7) ->
     """Cluster departments by their case profile (k-means on standardised features).
 
     Profiles are aggregated over all lines first, so k-means runs on one row
-    per department value.  Missing profile values (no parsed age, no recovery
-    with dates) count as 0.  Output: the profile columns plus ``cluster``.
+    per department, weighted by its lines.  Departments that lack a profile
+    value (no parsed age, no recovery with dates) have a null cluster.  Output:
+    the profile columns plus ``cluster``.
     """
-    # One row per department value: small, and read by every k-means pass, so keep it
+    # One row per department: small, and read by every k-means pass, so keep it
     # while fitting.  The returned table recomputes it once when it is used.
-    profiles = department_profiles(cases).na.fill(0.0, subset=_PROFILE_FEATURES)
-    cached = profiles.persist()
+    profiles = department_profiles(cases)
+    complete = profiles.na.drop(subset=_PROFILE_FEATURES)
+    cached = complete.withColumn("weight", F.col("n_cases").cast("double")).persist()
     try:
         assembler = VectorAssembler(inputCols=_PROFILE_FEATURES, outputCol="raw_features")
         scaler = StandardScaler(
             inputCol="raw_features", outputCol="features", withMean=True, withStd=True
         )
-        kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)
+        kmeans = KMeans(featuresCol="features", predictionCol="cluster", weightCol="weight", k=k, seed=seed)
         model = Pipeline(stages=[assembler, scaler, kmeans]).fit(cached)
     finally:
         cached.unpersist()
-    return model.transform(profiles).select(
-        "department", "n_cases", *_PROFILE_FEATURES, F.col("cluster").cast("int")
+    clusters = model.transform(complete.withColumn("weight", F.lit(1.0))).select(
+        "department_code", F.col("cluster").cast("int")
+    )
+    return profiles.join(clusters, "department_code", "left").select(
+        "department_code", "n_cases", *_PROFILE_FEATURES, "cluster"
     )

@@ -123,15 +123,24 @@ def covid_overview(cases: DataFrame) -> DataFrame:
         upper_sex("sex").alias("sex"),
         age_years("age").alias("age_years"),
         F.col("ethnic_group").isNotNull().cast("int").alias("is_ethnic"),
+        F.lit(1).alias("lines"),
     )
+    # A row that counts as no line, so that an empty table has its totals as well.
+    nothing = cases.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in prepared.schema[:-2]],
+        F.lit(0).alias("is_ethnic"),
+        F.lit(0).alias("lines"),
+    )
+    prepared = prepared.unionAll(nothing)
     keys = ["health_status", "care_status", "department", "sex"]
     sets = [[], ["health_status"], ["care_status"], ["department"], ["sex"]]
     grouped = prepared.groupingSets(sets, *keys).agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum("lines").alias("n"),
         F.sum("is_ethnic").alias("n_ethnic"),
         F.avg("age_years").alias("avg"),
     )
+    grouped = grouped.where((F.col("n") > 0) | (F.col("gid") == _TOTAL))
     gid, n, n_ethnic = F.col("gid"), F.col("n"), F.col("n_ethnic")
     department_rows = F.when(
         n_ethnic > 0,

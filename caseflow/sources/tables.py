@@ -9,17 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.schema import MUNICIPALITY_SCHEMA, PEOPLE_SCHEMA, RAW_CASE_SCHEMA, UPDATE_SCHEMA
 
 # Name of the column that records where a line sits in its table.
 LINE_ORDER = "_line_order"
-# Bits of the line order given to the row index within a file (a trillion rows).
-_ROW_BITS = 40
-# Tables of up to this many files have their file ranks broadcast to every task.
-MAX_BROADCAST_FILES = 1_000_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,7 +27,7 @@ def read_case_reports(spark: SparkSession, path: str, *, with_order: bool = Fals
     """The raw line list: one row per exported line, every value as written.
 
     With ``with_order`` the lines carry ``_line_order``, their position in the
-    table (file path, then row index within the file, as one long).  Jobs that
+    table (file path, then row index within the file).  Jobs that
     must pick "the line that comes last in the table" compare this value; it
     is read from the files themselves, so it is the same on every run and
     every retry.
@@ -41,30 +37,17 @@ def read_case_reports(spark: SparkSession, path: str, *, with_order: bool = Fals
 
 
 def with_line_order(df: DataFrame) -> DataFrame:
-    """Add ``_line_order``, a long that sorts lines as they sit in their Parquet files.
-
-    The order is (file path, row index within the file).  Paths are replaced
-    by their rank among the table's files, computed on a one-row-per-file
-    table, so the order is a single long (rank << 40 | row index) rather than
-    a path string carried through every later shuffle.  The per-file table is
-    broadcast when the file listing shows at most ``MAX_BROADCAST_FILES``
-    files; beyond that Spark chooses the join from measured sizes.
+    """Add ``_line_order``, which sorts lines as they sit in their Parquet files.
+
+    The order is the struct (file path, row index within the file), which every
+    scan knows, so it costs neither another pass nor a join.
     """
-    located = df.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    )
-    files = located.select("_file").distinct()
-    # One row per file, so this window's single partition is bounded by the file count.
-    ranked = files.withColumn(
-        "_file_rank", F.row_number().over(Window.orderBy("_file")).cast("long") - F.lit(1)
+    return df.withColumn(
+        LINE_ORDER,
+        F.struct(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+        ),
     )
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        ranked = F.broadcast(ranked)
-    # Every line's file is in ``ranked``, so a left join keeps every line; unlike an
-    # inner join, Catalyst removes it from plans that never read the order.
-    ordered = located.join(ranked, "_file", "left")
-    order = F.shiftleft(F.col("_file_rank"), _ROW_BITS) + F.col("_row")
-    return ordered.withColumn(LINE_ORDER, order).drop("_file", "_row", "_file_rank")
 
 
 def read_case_updates(spark: SparkSession, path: str) -> DataFrame:

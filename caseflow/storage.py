@@ -7,9 +7,8 @@ then set as the session's checkpoint folder so later jobs share it.
 
 Published tables are append-only: each run writes a complete new run folder
 ``run_id=<id>`` next to the earlier ones and never removes anything.  Readers
-take the newest run, so a rerun replaces the table as a whole, and a run that
-stops half-way leaves no visible rows (Spark commits a run's files only when
-the whole write succeeds).  Old runs stay until an operator's retention
+take the newest run that finished, so a rerun replaces the table as a whole,
+and they never see one that stopped half-way.  Old runs stay until an operator's retention
 policy removes them.
 """
 
@@ -21,7 +20,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RUN_COLUMN = "run_id"
 
@@ -68,12 +66,23 @@ def write_run(df: DataFrame, table_dir: str, run_id: str | None = None) -> str:
     return run_id
 
 
-def read_latest_run(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest run of a table written with ``write_run``.
+def folders(spark: SparkSession, path: str, *, complete: bool = False) -> list[str]:
+    """Folders right below ``path``, in order of name; none where there is no such path.
 
-    The newest run id is a scalar subquery over the partition column; the
-    scan then reads only that run's files.
+    With ``complete``, only those whose write succeeded as a whole: Spark moves
+    a write's files into place one by one and adds ``_SUCCESS`` last.
     """
-    runs = spark.read.parquet(table_dir)
-    latest = runs.agg(F.max(RUN_COLUMN)).scalar()
-    return runs.where(F.col(RUN_COLUMN) == latest).drop(RUN_COLUMN)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    return sorted(
+        f.toString() for f in found if not complete or fs.exists(hadoop_path(f, "_SUCCESS"))
+    )
+
+
+def read_latest_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete run of a table written with ``write_run``."""
+    return spark.read.parquet(folders(spark, table_dir, complete=True)[-1])

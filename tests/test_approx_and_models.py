@@ -94,6 +94,6 @@ def test_death_risk_model_quality(spark, sf001, tmp_path):
 def test_department_clusters(cases):
     clusters = models.department_outcome_clusters(cases, k=4)
     rows = clusters.collect()
-    assert len(rows) == cases.select("department").distinct().count()
+    assert len(rows) == cases.selectExpr("substr(city_code, 1, 2)").distinct().count()
     assert {r.cluster for r in rows} <= {0, 1, 2, 3}
     assert len({r.cluster for r in rows}) > 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from caseflow import jobs
+from caseflow.plans import overview
 
 
 def physical(df) -> str:
@@ -73,7 +74,7 @@ def test_rankings_use_top_k(spark, sf0001):
 
 
 def test_overview_is_one_aggregate(spark, sf0001):
-    df = jobs.covid_overview(spark, sf0001)
+    df = overview.covid_overview(jobs.cases_table(spark, sf0001))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Expand") == 1
     assert plan.count("Scan parquet") == 1

@@ -173,7 +173,7 @@ def test_line_order_follows_files_then_rows(spark, tmp_path):
     last = {r.case_id: r.care_status for r in last_line_per_case(ordered, ["care_status"]).collect()}
     assert last == {1: "Fallecido", 2: "Recuperado", 3: "Hospital"}
     plan = ordered._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in plan
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_inline_table_keeps_declared_types(spark):
