@@ -119,7 +119,9 @@ def death_risk_model(
     try:
         # Each optimiser iteration is a job over this table; size its partitions by
         # its measured row count instead of the shuffle default.
-        weighted = cached.coalesce(max(1, -(-cached.count() // _ROWS_PER_TRAINING_PARTITION)))
+        # Sums of floating-point numbers depend on their order, so fix that as well.
+        partitions = max(1, -(-cached.count() // _ROWS_PER_TRAINING_PARTITION))
+        weighted = cached.repartition(partitions, *_RISK_INPUTS).sortWithinPartitions(*cached.columns)
         model = _risk_pipeline().fit(weighted.where(~F.col("held_out")))
         if model_path:
             model.write().save(model_path)
