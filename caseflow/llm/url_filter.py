@@ -30,11 +30,11 @@ class SiteRule(NamedTuple):
 STRICT_TERMS = (
     "adult", "casino", "escort", "gambling", "malware", "phishing", "pills", "poker", "porn",
     "spam", "viagra", "warez", "xxx",
-)
+)
 SOFT_TERMS = (
     "ads", "bet", "bets", "bonus", "cheap", "click", "crack", "dating", "deal", "farm", "free",
     "jackpot", "loan", "offer", "prize", "promo", "track", "win",
-)
+)
 SOFT_LIMIT = 2
 
 
