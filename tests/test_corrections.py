@@ -42,7 +42,7 @@ def test_undated_outcomes_leave_the_risk_set_at_once(outcomes):
     rows = breakdowns.recovery_survival_curve(outcomes).orderBy("day").collect()
     assert [(r.day, r.n_at_risk, r.n_recovered, r.n_censored) for r in rows] == [
         (0, 5, 0, 2), (4, 3, 1, 0), (10, 2, 0, 2),
-    ]
+    ]
     assert rows[-1].not_recovered == pytest.approx(2 / 3)
 
 
@@ -56,7 +56,7 @@ def test_spellings_of_a_department_share_a_profile(spark):
     )
     assert {r.department_code: r.n_cases for r in models.department_profiles(cases).collect()} == {
         63: 2, 50: 1,
-    }
+    }
 
 
 def test_totals_of_an_empty_line_list(spark):
