@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def smallest_ids(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id`` to ``members`` (id, node, any others): the smallest id in its node's component.
+    """Add ``component_id`` to ``members`` (id, node and others), the smallest id in its component.
 
     Several members may share a node.  One whose node is null has its own id.
     """
