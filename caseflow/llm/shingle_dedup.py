@@ -5,7 +5,8 @@ values.  Texts that share one of the very smallest meet in an inverted list,
 where their sketches estimate how much they share.  What seems alike forms
 coarse groups, and in those the full shingle sets are compared.  Texts with
 equal sets count as one, lists and groups yield one link per text at most, and
-large groups are compared block by block.
+long lists and large groups are compared block by block, so a task holds a
+bounded number of texts.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ SKETCH_SIZE = 48
 # Texts meet in the lists of this many smallest values.  Two texts that share 80 % of their
 # shingles have none of them in common once in 0.2**-12 = 240 million pairs.
 _LISTED = 12
-# Members of a longer list must also share one of the next values, and so on with that list.
+# Members of a longer list must also share one of the next values.
 _LONG_LIST = 256
 _NEXT_VALUES = 4
 # Sketches of texts that share 80 % estimate less than this once in ten million pairs.
 _MIN_ESTIMATE = 0.5
+_BLOCK_SKETCHES = 20_000
 _BLOCK_TEXTS = 1_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -175,6 +177,27 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
+def _block_counts(members: DataFrame, group: str, block_size: int) -> DataFrame:
+    """Into how many blocks each group of two or more members falls."""
+    sizes = members.groupBy(group).agg(F.count("*").alias("size")).where("size > 1")
+    return sizes.select(group, (1 + F.floor(F.col("size") / block_size)).alias("blocks"))
+
+
+def _in_block_pairs(members: DataFrame) -> DataFrame:
+    """Each member once per pair of its own block with a block of its group.
+
+    Replaces ``blocks`` by ``first`` and ``second``, the numbers of the two.  Any
+    two members of a group meet in some pair.
+    """
+    own = F.pmod("node", "blocks")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (
+        members.select("*", own.alias("own"), other.alias("other"))
+        .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+        .drop("blocks", "own", "other")
+    )
+
+
 def _coarse_links(sketches: DataFrame) -> DataFrame:
     """Links between nodes that join all texts with much in common by their sketches."""
     texts = (
@@ -182,20 +205,22 @@ def _coarse_links(sketches: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.any_value("listed").alias("listed"), F.any_value("sketch").alias("sketch"))
     )
-    listed = texts.select("node", F.posexplode("listed").alias("at", "value"))
+    listed = texts.select("node", "listed", F.posexplode("listed").alias("at", "value")).select(
+        "node", "value", F.slice("listed", F.col("at") + 2, F.lit(_NEXT_VALUES)).alias("following")
+    )
     lengths = listed.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    following = F.slice("listed", F.col("at") + 2, F.lit(_NEXT_VALUES))
     lists = F.when(F.col("length") <= _LONG_LIST, F.array("value")).otherwise(
-        F.transform(following, lambda x: F.xxhash64("value", x))
+        F.transform("following", lambda x: F.xxhash64("value", x))
     )
-    members = (
-        listed.join(lengths, "value")
-        .join(texts, "node")
-        .select(F.explode(lists).alias("list"), "node", "sketch")
+    members = written(
+        listed.join(lengths, "value").select(F.explode(lists).alias("list"), "node"), "lists"
     )
+    keys = ["list", "first", "second"]
+    blocks = _block_counts(members, "list", _BLOCK_SKETCHES)
+    met = _in_block_pairs(members.join(blocks, "list")).join(texts, "node")
 
     def link(batches) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches):
+        for run in runs(batches, keys=3):
             if run.num_rows > 1:
                 nodes = run.column("node").to_numpy()
                 sketches = np.full((len(nodes), SKETCH_SIZE), _NONE)
@@ -206,7 +231,12 @@ def _coarse_links(sketches: DataFrame) -> DataFrame:
                         [pa.array(nodes[side]) for side in links], names=["a", "b"]
                     )
 
-    return members.repartition("list").sortWithinPartitions("list").mapInArrow(link, "a long, b long")
+    return (
+        met.select(*keys, "node", "sketch")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(link, "a long, b long")
+    )
 
 
 def _exact_links(docs: DataFrame, sketches: DataFrame, coarse: DataFrame, words: int, percent: int):
@@ -216,10 +246,7 @@ def _exact_links(docs: DataFrame, sketches: DataFrame, coarse: DataFrame, words:
         .groupBy("node", "component")
         .agg(F.min("id").alias("holder"))
     )
-    blocks = coarse.groupBy("component").agg(
-        (1 + F.floor(F.count("*") / _BLOCK_TEXTS)).alias("blocks")
-    )
-    wanted = holders.join(blocks, "component")
+    wanted = holders.join(_block_counts(coarse, "component", _BLOCK_TEXTS), "component")
     found = docs.join(wanted, docs["id"].eqNullSafe(wanted["holder"])).select(
         "component", "blocks", "node", "text"
     )
@@ -233,19 +260,9 @@ def _exact_links(docs: DataFrame, sketches: DataFrame, coarse: DataFrame, words:
             whole = pa.array([s.tobytes() for s in sets], pa.binary())
             yield batch.set_column(3, "shingles", whole).filter(pa.array(right, pa.bool_()))
 
-    own = F.pmod("node", "blocks")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs = (
-        found.mapInArrow(full_sets, "component long, blocks long, node long, shingles binary")
-        .select("component", "node", "shingles", own.alias("own"), other.alias("other"))
-        .select(
-            "component",
-            F.least("own", "other").alias("first"),
-            F.greatest("own", "other").alias("second"),
-            "node",
-            "shingles",
-        )
-    )
+    full = found.mapInArrow(full_sets, "component long, blocks long, node long, shingles binary")
+    keys = ["component", "first", "second"]
+    pairs = _in_block_pairs(full).select(*keys, "node", "shingles")
 
     def compare(batches) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, keys=3):
@@ -256,7 +273,6 @@ def _exact_links(docs: DataFrame, sketches: DataFrame, coarse: DataFrame, words:
                 [pa.array(nodes), pa.array(nodes[heads])], names=["a", "b"]
             )
 
-    keys = ["component", "first", "second"]
     return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 

@@ -40,6 +40,7 @@ def test_texts(spark, monkeypatch, small_blocks):
     if small_blocks:
         monkeypatch.setattr(shingle_dedup, "_BLOCK_TEXTS", 15)
         monkeypatch.setattr(shingle_dedup, "_LONG_LIST", 10)
+        monkeypatch.setattr(shingle_dedup, "_BLOCK_SKETCHES", 12)
     draw = random.Random(8)
     own = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
     base, passage = own(120), own(60)
