@@ -98,14 +98,15 @@ def _raw(column: str, text: F.Column) -> F.Column:
 def _read_bound(spark, path, header_map, multi_line, convert) -> DataFrame:
     header = read_csv_header(spark, path)
     bound = _bind_headers(header, header_map)
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+    named = T.StructType([T.StructField(name, T.StringType()) for name in header])
     text = (
-        spark.read.schema(positional)
+        spark.read.schema(named)
         .options(**_CSV_OPTIONS)
-        .option("enforceSchema", "true")
+        .option("enforceSchema", "false")  # every file's header is checked against these names
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .csv(path)
+        .toDF(*[f"_c{i}" for i in range(len(header))])
     )
     ordered = [c for c in CASE_COLUMNS if c in bound] + [c for c in bound if c not in CASE_COLUMNS]
     known = [convert(c, F.col(f"_c{bound[c]}")).alias(c) for c in ordered]
@@ -140,7 +141,8 @@ def load_line_list_csv(
     """Load the published CSV into the typed case table.
 
     Headers are matched to ``header_map`` after trimming and case-folding; a
-    missing or ambiguous mapped header raises an error naming it.  Columns not
+    missing or ambiguous mapped header raises an error naming it, and so does a
+    file of a folder whose header differs from the others'.  Columns not
     in the map pass through as text under their header.  Empty fields read as
     null.  ``multi_line`` allows quoted line breaks but makes each file a
     single task, so leave it off for large exports.

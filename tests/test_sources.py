@@ -97,6 +97,17 @@ def test_reordered_and_extra_columns(spark, tmp_path):
     assert row.age == 34 and row.recovered_at is None and row.died_at is None
 
 
+def test_folder_with_other_column_orders_is_refused(spark, tmp_path):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    _write(folder / "a.csv", ["\ufeff" + ",".join(HEADERS), _csv_line(LINE)])
+    _write(folder / "b.csv", [",".join(HEADERS), _csv_line(LINE)])
+    assert load_line_list_csv(spark, str(folder)).where("age = 34").count() == 2
+    _write(folder / "c.csv", [",".join(HEADERS[::-1]), _csv_line(LINE[::-1])])
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        load_line_list_csv(spark, str(folder)).collect()
+
+
 def test_headers_match_after_trim_and_case_fold(spark, tmp_path):
     loose = [h.strip().upper() for h in HEADERS]
     path = _write(tmp_path / "loose.csv", [",".join(loose), _csv_line(LINE)])
