@@ -163,7 +163,10 @@ def keep_clear_languages(
     """The documents, all columns as they are, whose text is clearly in one learnt language.
 
     Texts that ``identify_languages`` calls ``und`` or ambiguous are left out.
+    A model without languages can't judge, so all documents stay.
     """
+    if not model.languages:
+        return docs
     at = docs.columns.index(text_column)
 
     def keep(batches) -> Iterator[pa.RecordBatch]:
