@@ -8,11 +8,14 @@ over the whole table, with nothing lost or counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from caseflow import jobs
 from caseflow.plans.feed import latest_status
 from caseflow.functions.parsing import leading_date
 from caseflow.schema import RAW_CASE_SCHEMA, UPDATE_SCHEMA
@@ -49,6 +52,17 @@ def _publish(staged: list[str]) -> None:
         os.rename(path, os.path.join(os.path.dirname(path), os.path.basename(path)[1:]))
 
 
+def _write_lines(folder, name, days):
+    """Publish a file of made-up lines notified on some days."""
+    rows = {c: [None] * len(days) for c in RAW_CASE_SCHEMA.fieldNames()}
+    rows["case_id"] = list(range(len(days)))
+    rows["city_code"] = [1] * len(days)
+    rows["notified_at"] = [f"{d.isoformat()}T00:00:00.000" for d in days]
+    kind = lambda c: pa.int64() if c in ("case_id", "city_code") else pa.string()
+    pq.write_table(pa.table(rows, schema=pa.schema([(c, kind(c)) for c in rows])), folder / f".{name}")
+    _publish([str(folder / f".{name}")])
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
 
@@ -145,29 +159,32 @@ def test_weekly_windows_equal_exact_counts_when_read_at_once(spark, sf0001, tmp_
 
 def test_watermark_drops_only_lines_later_than_the_allowance(spark, tmp_path):
     """Made-up lines in two files: the second brings one line within and one beyond the allowance."""
-    import datetime as dt
-
-    import pyarrow as pa
-
     src = tmp_path / "lines"
     src.mkdir()
-
-    def write(name, days):
-        rows = {c: [None] * len(days) for c in RAW_CASE_SCHEMA.fieldNames()}
-        rows["case_id"] = list(range(len(days)))
-        rows["city_code"] = [1] * len(days)
-        rows["notified_at"] = [f"{d.isoformat()}T00:00:00.000" for d in days]
-        table = pa.table(rows, schema=pa.schema([(c, pa.int64() if c in ("case_id", "city_code") else pa.string()) for c in rows]))
-        pq.write_table(table, str(src / f".{name}"))
-        _publish([str(src / f".{name}")])
-
     start = dt.date(2020, 3, 2)  # a Monday
-    write("a.parquet", [start + dt.timedelta(days=i) for i in range(0, 70)])
+    _write_lines(src, "a.parquet", [start + dt.timedelta(days=i) for i in range(0, 70)])
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     run_append(weekly_notifications(read_stream(spark, str(src), RAW_CASE_SCHEMA), "14 days"), out, ckpt)
     # Watermark is now day 69 - 14 = day 55.  Day 3 is far too late; day 60 is in an open week.
-    write("b.parquet", [start + dt.timedelta(days=3), start + dt.timedelta(days=60), start + dt.timedelta(days=120)])
+    _write_lines(src, "b.parquet", [start + dt.timedelta(days=i) for i in (3, 60, 120)])
     run_append(weekly_notifications(read_stream(spark, str(src), RAW_CASE_SCHEMA), "14 days"), out, ckpt)
     weeks = {r.week_start: r.n_cases for r in spark.read.parquet(out).collect()}
     assert weeks[start] == 7
     assert weeks[start + dt.timedelta(days=56)] == 8
+
+
+def test_watermark_job_drops_late_lines_of_later_files(spark, tmp_path, monkeypatch):
+    """One file per micro-batch; Spark drops by the watermark that the batch before last reached."""
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    src = tmp_path / "case_reports.parquet"
+    src.mkdir()
+    start = dt.date(2020, 3, 2)  # a Monday
+    _write_lines(src, "a.parquet", [start + dt.timedelta(days=i) for i in range(0, 70)])
+    _write_lines(src, "b.parquet", [start + dt.timedelta(days=69)])
+    _write_lines(src, "c.parquet", [start + dt.timedelta(days=i) for i in (3, 60, 150)])
+    for age, name in enumerate("cba"):  # the stream takes older files first
+        os.utime(src / f"{name}.parquet", (1_600_000_000 - 60 * age,) * 2)
+    found = jobs.windowed_notifications_watermark(spark, str(tmp_path), str(tmp_path / "work"))
+    weeks = {r.week_start: r.n_cases for r in found.collect()}
+    assert weeks[start] == 7
+    assert weeks[start + dt.timedelta(days=56)] == 8
