@@ -48,9 +48,9 @@ def text_profiles(
     Returns the id and the ``MEASURES``: words, characters in them, symbols,
     lines with a word that equal an earlier line, and words in runs of three
     that occur twice or more.  For comparing documents there are ``source``,
-    ``row`` (a hash of the whole row), ``smallest_run`` (near copies mostly
-    agree in it) and ``lines``, the distinct lines as (hash with the source,
-    characters).  A null text counts as empty.
+    ``row`` (a hash of the whole row), ``text_hash`` (exact copies agree in it)
+    and ``lines``, the distinct lines as (hash with the source, characters).
+    A null text counts as empty.
     """
     base = docs.select(
         F.col(id_column).alias("_id"),
@@ -91,7 +91,7 @@ def text_profiles(
         *[measures[name].cast("long").alias(name) for name in MEASURES],
         F.col("_source").alias("source"),
         F.xxhash64("_id", "_source", "_text").alias("row"),
-        F.coalesce(F.array_min("_runs"), F.xxhash64("_text")).alias("smallest_run"),
+        F.xxhash64("_text").alias("text_hash"),
         F.array_distinct(F.transform("_lines", keyed)).alias("lines"),
     )
 
@@ -99,20 +99,20 @@ def text_profiles(
 def boilerplate_lines(profiles: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Lines that too many documents of a source share, as (line, first_id).
 
-    Case and outer white space don't matter.  Documents with the same smallest
-    run count once, as they are mostly copies.  ``first_id`` is the smallest id
-    with the line; that document keeps it.
+    Case and outer white space don't matter.  Every distinct text counts, so
+    only exact copies count once.  ``first_id`` is the smallest id with the
+    line; that document keeps it.
     """
-    lines = profiles.select("source", "smallest_run", id_column, F.explode("lines.line").alias("line"))
+    lines = profiles.select("source", "text_hash", id_column, F.explode("lines.line").alias("line"))
     counted = (
-        lines.groupBy("line", "smallest_run", "source")
+        lines.groupBy("line", "text_hash", "source")
         .agg(F.min(id_column).alias("first_id"))
         .groupBy("line", "source")
         .agg(F.count("*").alias("n"), F.min("first_id").alias("first_id"))
         .where(F.col("n") > MAX_LINE_DOCUMENTS)
     )
     sizes = (
-        profiles.select(F.col("source").alias("_source"), "smallest_run")
+        profiles.select(F.col("source").alias("_source"), "text_hash")
         .distinct()
         .groupBy("_source")
         .agg(F.count("*").alias("of"))
