@@ -15,9 +15,8 @@ from caseflow.llm.tables import written
 MIN_WORDS = 50
 #: A text fails when more than this percentage of its words stand in repeated runs.
 MAX_REPEATED_PERCENT = 50
-#: A line is boilerplate in more documents of a source than this number and this share.
+#: A line is boilerplate in more documents of a source than this, however large the source.
 MAX_LINE_DOCUMENTS = 50
-MAX_LINE_SHARE = 0.02
 #: A document with less than this share of its characters outside boilerplate is rejected.
 MIN_OWN_SHARE = 0.2
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -104,22 +103,12 @@ def boilerplate_lines(profiles: DataFrame, id_column: str = "doc_id") -> DataFra
     line; that document keeps it.
     """
     lines = profiles.select("source", "text_hash", id_column, F.explode("lines.line").alias("line"))
-    counted = (
+    return (
         lines.groupBy("line", "text_hash", "source")
         .agg(F.min(id_column).alias("first_id"))
         .groupBy("line", "source")
         .agg(F.count("*").alias("n"), F.min("first_id").alias("first_id"))
         .where(F.col("n") > MAX_LINE_DOCUMENTS)
-    )
-    sizes = (
-        profiles.select(F.col("source").alias("_source"), "text_hash")
-        .distinct()
-        .groupBy("_source")
-        .agg(F.count("*").alias("of"))
-    )
-    return (
-        counted.join(sizes, F.col("source").eqNullSafe(F.col("_source")))
-        .where(F.col("n") > MAX_LINE_SHARE * F.col("of"))
         .select("line", "first_id")
     )
 
