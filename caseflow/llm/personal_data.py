@@ -39,6 +39,25 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+# Characters of an account number by its country.
+_IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        entry.split(":")
+        for entry in (
+            "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK "
+            "21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL "
+            "24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR "
+            "27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV "
+            "29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU"
+        ).split()
+    )
+    for country in countries.split(",")
+}
+_IBAN_OF_LENGTH = {
+    n: re.compile(r"[A-Z0-9](?: ?[A-Z0-9]){%d}\b" % (n - 1)) for n in set(_IBAN_LENGTHS.values())
+}
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(
     r"(?<![0-9)(+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
@@ -95,6 +114,27 @@ def find_personal_data(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s.start, kinds.index(s.kind), s.end))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers end where their country's length says, whatever capitals or digits follow.
+
+    Those of countries without a known length end at the last word end with right check digits.
+    """
+    free = 0
+    while start := _IBAN_START.search(text, free):
+        a, free = start.start(), start.end()
+        if length := _IBAN_LENGTHS.get(text[a : a + 2]):
+            match = _IBAN_OF_LENGTH[length].match(text, a)
+            ends = [match.end()] if match else []
+        else:
+            match = _IBAN.match(text, a)
+            ends = [a + m.start() for m in re.finditer(r" |\Z", match[0])][::-1] if match else []
+        for b in ends:
+            if 15 <= len(account := text[a:b].replace(" ", "")) <= 34 and mod_97(account):
+                yield a, b
+                free = b
+                break
+
+
 def _numbers(text: str) -> list[Span]:
     """Spans that hold digits in every form."""
     spans = []
@@ -108,10 +148,7 @@ def _numbers(text: str) -> list[Span]:
         if 9 <= len(_digits(match[0])) <= 15:
             spans.append(Span("phone", *match.span(), 0.8))
     base = list(spans)
-    for match in _IBAN.finditer(text):
-        account = match[0].replace(" ", "")
-        if len(account) <= 34 and mod_97(account):
-            spans.append(Span("iban", *match.span(), 0.95))
+    spans += [Span("iban", a, b, 0.95) for a, b in _ibans(text)]
     for kind, pattern in (("national_id", _NATIONAL_ID), ("local_phone", _LOCAL_PHONE)):
         score, words = _SCORES[kind]
         for match in pattern.finditer(text):
