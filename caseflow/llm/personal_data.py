@@ -62,11 +62,19 @@ _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(
     r"(?<![0-9)(+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
 )
+# A private key goes on to its END line.  Without one it covers the header fields and lines of
+# base64 that follow, of which only the last may be short.  Line ends may be written as \n.
+_LINE_END = r"(?:\s|\\[rn])+"
+_KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:{_LINE_END}[A-Z][A-Za-z-]*+: (?:(?!-----)[^\n\\])*+)*+(?:{_LINE_END}[A-Za-z0-9+/]{{20,}}+=*+)++"
+    r"(?:[ \t]*(?:\r?\n|\\n)[ \t]*[A-Za-z0-9+/]++=*+(?=\s*?(?:\n|\Z)|\\|[\"']))?)?"
+)
 _CREDENTIAL = re.compile(
     r"\bAKIA[0-9A-Z]{16}\b"
-    r"|-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|-----BEGIN [A-Z ]{{0,30}}PRIVATE KEY-----{_KEY_BODY}"
     r"|\b(?:[Pp]assw(?:or)?d|PASSWORD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Aa][Pp][Ii][_-]?[Kk][Ee][Yy])"
-    r"[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?[^\s\"']{8,200}"
+    r"[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?[^\s\"']{8,}"
 )
 # Per vaguer kind: the score of its pattern alone, and words before it that add 0.4.
 _SCORES = {
