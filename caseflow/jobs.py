@@ -13,6 +13,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.plans import (
     approx,
@@ -42,7 +43,6 @@ from caseflow.streaming.runner import (
     read_complete_result,
     read_keyed_result,
     read_stream,
-    run_append,
     run_complete,
     run_keyed_updates,
 )
@@ -596,9 +596,9 @@ def _stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> Data
     return read_stream(spark, data_dir if glob else path, schema, glob, FILES_PER_BATCH)
 
 
-def _read_result(spark: SparkSession, path: str, stream: DataFrame, complete: bool = True) -> DataFrame:
+def _read_result(spark: SparkSession, path: str, stream: DataFrame) -> DataFrame:
     try:
-        result = read_complete_result(spark, path) if complete else spark.read.parquet(path)
+        result = read_complete_result(spark, path)
     except AnalysisException:
         result = None
     return spark.createDataFrame([], stream.schema) if result is None else result
@@ -619,13 +619,20 @@ def daily_notification_stream(
 def windowed_notifications_watermark(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the line list into weekly counts closed after 21 days of lateness."""
+    """Stream the line list into weekly counts closed after 21 days of lateness.
+
+    Lines reported after their week closed are dropped, however the table is cut into files.
+    """
     work = work_dir or fresh_work_dir(spark, "windowed_notifications_watermark")
-    weekly = stream_notifications.weekly_notifications(
-        _stream_table(spark, data_dir, "case_reports", RAW_CASE_SCHEMA)
+    found = stream_notifications.week_closings(cases_table(spark, data_dir))
+    # A row per week, found once instead of in every micro-batch.
+    closings = spark.createDataFrame(found.collect(), found.schema)
+    weekly = stream_notifications.punctual_weekly_notifications(
+        _stream_table(spark, data_dir, "case_reports", RAW_CASE_SCHEMA), closings
     )
-    out = run_append(weekly, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
-    return _read_result(spark, out, weekly, complete=False)
+    out = run_complete(weekly, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
+    closed = _read_result(spark, out, weekly).join(F.broadcast(closings), "week_start")
+    return closed.select("week_start", F.date_add("week_start", 6).alias("week_end"), "n_cases")
 
 
 def latest_status_stream(

@@ -13,6 +13,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from caseflow import jobs
@@ -52,10 +53,10 @@ def _publish(staged: list[str]) -> None:
         os.rename(path, os.path.join(os.path.dirname(path), os.path.basename(path)[1:]))
 
 
-def _write_lines(folder, name, days):
-    """Publish a file of made-up lines notified on some days."""
+def _write_lines(folder, name, days, first_id=0):
+    """Publish a file of made-up lines notified on some days, with case ids from ``first_id`` on."""
     rows = {c: [None] * len(days) for c in RAW_CASE_SCHEMA.fieldNames()}
-    rows["case_id"] = list(range(len(days)))
+    rows["case_id"] = list(range(first_id, first_id + len(days)))
     rows["city_code"] = [1] * len(days)
     rows["notified_at"] = [f"{d.isoformat()}T00:00:00.000" for d in days]
     kind = lambda c: pa.int64() if c in ("case_id", "city_code") else pa.string()
@@ -173,16 +174,17 @@ def test_watermark_drops_only_lines_later_than_the_allowance(spark, tmp_path):
     assert weeks[start + dt.timedelta(days=56)] == 8
 
 
-def test_watermark_job_drops_late_lines_of_later_files(spark, tmp_path, monkeypatch):
-    """One file per micro-batch; Spark drops by the watermark that the batch before last reached."""
-    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+@pytest.mark.parametrize("files_per_batch, order", [(1, "cba"), (1, "abc"), (jobs.FILES_PER_BATCH, "cba")])
+def test_watermark_job_drops_late_lines(spark, tmp_path, monkeypatch, files_per_batch, order):
+    """Lateness follows the case ids, whatever files come together or first."""
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", files_per_batch)
     src = tmp_path / "case_reports.parquet"
     src.mkdir()
     start = dt.date(2020, 3, 2)  # a Monday
     _write_lines(src, "a.parquet", [start + dt.timedelta(days=i) for i in range(0, 70)])
-    _write_lines(src, "b.parquet", [start + dt.timedelta(days=69)])
-    _write_lines(src, "c.parquet", [start + dt.timedelta(days=i) for i in (3, 60, 150)])
-    for age, name in enumerate("cba"):  # the stream takes older files first
+    _write_lines(src, "b.parquet", [start + dt.timedelta(days=69)], 70)
+    _write_lines(src, "c.parquet", [start + dt.timedelta(days=i) for i in (3, 60, 150)], 71)
+    for age, name in enumerate(order):  # the stream takes older files first
         os.utime(src / f"{name}.parquet", (1_600_000_000 - 60 * age,) * 2)
     found = jobs.windowed_notifications_watermark(spark, str(tmp_path), str(tmp_path / "work"))
     weeks = {r.week_start: r.n_cases for r in found.collect()}
