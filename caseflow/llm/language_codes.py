@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from caseflow.llm.batches import small_batches, texts_of
 from caseflow.llm.ngrams import ngram_counts
 
-#: At most about this many labelled texts are used for training.
-MAX_TEXTS = 20_000
+#: At most about this many labelled texts of each language are used for training.
+MAX_TEXTS_PER_LANGUAGE = 20_000
 UNDETERMINED = "und"
 _SIZES = range(2, 5)
 _BITS = 14
@@ -82,19 +82,20 @@ def train_languages(
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
-    max_texts: int = MAX_TEXTS,
+    max_texts: int = MAX_TEXTS_PER_LANGUAGE,
 ) -> LanguageModel:
     """A model of the languages that mark ``docs``; texts without a language are ignored.
 
-    Of more than about ``max_texts`` texts, a sample by a hash of the id is
-    used.  The n-grams are counted per language in Spark.
+    A language with more than about ``max_texts`` texts is sampled by a hash of
+    the id; of rarer ones, all texts are used.  The n-grams are counted per
+    language in Spark.
     """
     marked = docs.where(F.col(language_column).isNotNull()).select(
         F.col(id_column).alias("_id"),
         F.col(language_column).cast("string").alias("_language"),
         F.col(text_column).alias("_text"),
     )
-    share = max_texts / max(1, marked.count())
+    sizes = marked.groupBy("_language").agg(F.count("*").alias("_size"))
     chance = F.pmod(F.xxhash64("_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
 
     def count(batches) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,8 @@ def train_languages(
             )
 
     rows = (
-        marked.where(chance < share)
+        marked.join(F.broadcast(sizes), "_language")
+        .where(chance * F.col("_size") < max_texts)
         .select("_language", "_text")
         .mapInArrow(count, "language string, bucket long, n long")
         .groupBy("language", "bucket")
