@@ -48,7 +48,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 def smallest_ids(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id`` to ``members`` (id, node and others), the smallest id in its component.
 
-    Several members may share a node.  One whose node is null has its own id.
+    ``component`` tells components apart whose smallest ids are equal.  Several
+    members may share a node.  One whose node is null has its own id and no
+    component.
     """
     components = connected_components(links)
     found = members.join(components, "node", "left").withColumn(
@@ -58,7 +60,7 @@ def smallest_ids(members: DataFrame, links: DataFrame) -> DataFrame:
         found.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("_smallest"))
     )
     return found.join(smallest, "component", "left").select(
-        *members.columns, F.coalesce("_smallest", "id").alias("component_id")
+        *members.columns, "component", F.coalesce("_smallest", "id").alias("component_id")
     )
 
 

@@ -154,7 +154,7 @@ def alike_in_full(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per document (id, text): its set's size, hash and sketch, and the values it is listed under."""
+    """Per document (id, text, text_hash): its set's size, hash and sketch, and the values it is listed under."""
 
     def sketch(batches) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
@@ -163,17 +163,19 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_hash(s) for s in sets], pa.int64()),
                     pa.array([s[:_LISTED].view(np.int64) for s in sets], pa.list_(pa.int64())),
                     pa.array([s[:SKETCH_SIZE].tobytes() for s in sets], pa.binary()),
                 ],
-                names=["id", "n_shingles", "node", "listed", "sketch"],
+                names=["id", "text_hash", "n_shingles", "node", "listed", "sketch"],
             )
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(
-        sketch, f"id {id_type}, n_shingles long, node long, listed array<long>, sketch binary"
+        sketch,
+        f"id {id_type}, text_hash long, n_shingles long, node long, listed array<long>, sketch binary",
     )
 
 
@@ -276,6 +278,21 @@ def _exact_links(docs: DataFrame, sketches: DataFrame, coarse: DataFrame, words:
     return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """Per document its id, ``text_hash``, ``n_shingles``, ``component`` and ``component_id``."""
+    if percent < 80:
+        raise ValueError("sketches find texts that share at least 80 percent")
+    docs = docs.select(
+        F.col(id_column).alias("id"),
+        F.col(text_column).alias("text"),
+        F.xxhash64(text_column).alias("text_hash"),
+    )
+    sketches = written(_sketches(docs, words), "sketches")
+    coarse = written(connected_components(_coarse_links(sketches)), "coarse-groups")
+    links = _exact_links(docs, sketches, coarse, words, percent)
+    return smallest_ids(sketches.select("id", "text_hash", "node", "n_shingles"), links)
+
+
 def link_near_duplicates(
     docs: DataFrame,
     words: int = 5,
@@ -292,14 +309,7 @@ def link_near_duplicates(
     no id at all, and other columns are left out.  ``percent`` must be 80 or
     more, which the sketches are made for.
     """
-    if percent < 80:
-        raise ValueError("sketches find texts that share at least 80 percent")
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketches = written(_sketches(docs, words), "sketches")
-    coarse = written(connected_components(_coarse_links(sketches)), "coarse-groups")
-    links = _exact_links(docs, sketches, coarse, words, percent)
-    members = sketches.select("id", "node", "n_shingles")
-    return smallest_ids(members, links).select(
+    return _grouped(docs, words, percent, id_column, text_column).select(
         F.col("id").alias(id_column),
         "n_shingles",
         "component_id",
@@ -312,14 +322,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id.
 
-    Of rows that agree in id and text, one stays.
+    Ids may repeat or be missing: one text of each group stays, and of rows
+    that agree in id and text, one.
     """
-    linked = link_near_duplicates(docs, id_column=id_column, text_column=text_column)
-    kept = linked.where("kept").select(F.col(id_column).alias("_kept")).distinct()
-    same = F.col(id_column).eqNullSafe(F.col("_kept"))
+    grouped = _grouped(docs, 5, 80, id_column, text_column)
+    # Texts without words have no component; each of them is a group.
+    alone = F.when(F.col("component").isNull(), F.col("text_hash"))
+    kept = (
+        grouped.where(F.col("id").eqNullSafe(F.col("component_id")))
+        .groupBy("component", alone, F.col("id").alias("_kept"))
+        .agg(F.min("text_hash").alias("_kept_hash"))
+        .select("_kept", "_kept_hash")
+    )
+    same = F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_hash"))
     return (
-        docs.join(kept, same, "left_semi")
-        .withColumn("_text_hash", F.xxhash64(text_column))
+        docs.withColumn("_text_hash", F.xxhash64(text_column))
+        .join(kept, same, "left_semi")
         .dropDuplicates([id_column, "_text_hash"])
         .select(docs.columns)
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from caseflow.llm import components, shingle_dedup, vector_dedup
-from caseflow.llm.shingle_dedup import link_near_duplicates
+from caseflow.llm.shingle_dedup import drop_near_duplicates, link_near_duplicates
 from caseflow.llm.vector_dedup import link_vectors
 
 
@@ -80,6 +80,15 @@ def test_odd_texts(odd_docs):
     assert link_near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_near_copies_go_where_ids_repeat_or_are_missing(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [(1, text("a")), (5, text("a") + " end"), (5, text("b")), (5, text("b") + " end")]
+    rows += [(None, text("c")), (None, text("c") + " end"), (None, text("d")), (None, ""), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((str(r.doc_id), (r.text or "")[:2]) for r in kept)
+    assert found == [("1", "a0"), ("5", "b0"), *[("None", x) for x in ("", "", "c0", "d0")]]
+
+
 @pytest.mark.parametrize("small_cells", [False, True])
 def test_vectors(spark, monkeypatch, small_cells):
     if small_cells:
