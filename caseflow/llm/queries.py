@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.chunk_reuse import encode_corpus
 from caseflow.llm.language_codes import identify_languages, train_languages
+from caseflow.llm.license_scan import scan_licences
 from caseflow.llm.line_quality import MEASURES, judge_quality
 from caseflow.llm.packing import pack, token_pieces
 from caseflow.llm.personal_data import BASE_KINDS
@@ -132,3 +133,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its distinct four-word shingles, its group, and whether it is kept."""
     return link_near_duplicates(read_table(spark, data_dir, "documents"), words=4)
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the places of licence names, the licences found, and how sure they are."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
