@@ -16,6 +16,7 @@ from caseflow.functions.parsing import (
     leading_date,
     milestone_date,
     milestone_timestamp,
+    readable_date,
     upper_sex,
 )
 
@@ -30,6 +31,7 @@ __all__ = [
     "month_abbr",
     "month_name",
     "month_text",
+    "readable_date",
     "upper_sex",
     "week_year",
     "week_year_period",

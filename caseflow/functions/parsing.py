@@ -16,6 +16,8 @@ from pyspark.sql.types import DecimalType
 _LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # ... followed by nothing, 'T' or a space (a milestone such as 2020-03-31T23:50:00.000).
 _MILESTONE_DATE = _LEADING_DATE + r"([T ]|\z)"
+# The day-first form that some dates have.
+_DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}([T ]|\z)"
 # A full local time: date, optionally 'T' or space and HH:mm:ss with an optional fraction.
 _MILESTONE_TIME = _LEADING_DATE + r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
@@ -52,6 +54,18 @@ def milestone_date(c: Column | str) -> Column:
     return F.when(c.rlike(_MILESTONE_DATE), F.substring(c, 1, 10).try_cast("date"))
 
 
+def readable_date(c: Column | str) -> Column:
+    """Calendar date at the start of a text in either form of the export.
+
+    Reads what ``milestone_date`` reads, and dates written day-first (dd/MM/yyyy)
+    followed by nothing, 'T' or a space.  Anything else gives null.
+    """
+    c = _col(c)
+    part = lambda start, length: F.substring(c, start, length)
+    year_first = F.concat_ws("-", part(7, 4), part(4, 2), part(1, 2)).try_cast("date")
+    return F.coalesce(milestone_date(c), F.when(c.rlike(_DAY_FIRST_DATE), year_first))
+
+
 def leading_date(c: Column | str) -> Column:
     """Calendar date written at the start of a text, whatever follows it."""
     c = _col(c)

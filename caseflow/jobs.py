@@ -9,6 +9,7 @@ when called and return the table they produced.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -22,10 +23,12 @@ from caseflow.plans import (
     dates,
     feed,
     geography,
+    histories,
     models,
     outcomes,
     overview,
     quality,
+    surveillance,
 )
 from caseflow.schema import RAW_CASE_SCHEMA, UPDATE_SCHEMA
 from caseflow.sources.tables import (
@@ -36,7 +39,7 @@ from caseflow.sources.tables import (
     table_path,
 )
 from caseflow.sources.typed import parse_failure_counts, type_line_list, write_typed_cases
-from caseflow.storage import fresh_work_dir, is_directory, read_latest_run
+from caseflow.storage import fresh_work_dir, is_directory, read_latest_run, write_run
 from caseflow.streaming import feed as stream_feed
 from caseflow.streaming import notifications as stream_notifications
 from caseflow.streaming.runner import (
@@ -548,6 +551,93 @@ def hospitalised_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def care_status_as_of(
+    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 8, 7)
+) -> DataFrame:
+    """Cases per care status as they stood when a day began."""
+    return feed.care_status_as_of(
+        cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir), as_of
+    )
+
+
+# Surveillance ---------------------------------------------------------------
+
+def daily_hospital_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases in hospital and in intensive care per day and department."""
+    return surveillance.daily_hospital_occupancy(
+        cases_table(spark, data_dir, with_order=True),
+        updates_table(spark, data_dir),
+        municipalities_table(spark, data_dir),
+    )
+
+
+def municipality_outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality weeks with clearly more notified lines than the eight weeks before."""
+    return surveillance.municipality_outbreak_alerts(
+        cases_table(spark, data_dir), municipalities_table(spark, data_dir)
+    )
+
+
+def reproduction_number_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reproduction number per department."""
+    return surveillance.reproduction_number_by_department(
+        cases_table(spark, data_dir), municipalities_table(spark, data_dir)
+    )
+
+
+def weekly_case_nowcast(
+    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 8, 7)
+) -> DataFrame:
+    """Expected final case counts per week, as seen at a cut-off date."""
+    return surveillance.weekly_case_nowcast(cases_table(spark, data_dir), as_of)
+
+
+# Case histories -------------------------------------------------------------
+
+def _published(spark: SparkSession, table: DataFrame, name: str, work_dir: str | None) -> DataFrame:
+    """Write ``table`` as the new run that replaces the last one for readers, and read it back."""
+    table_dir = os.path.join(work_dir or fresh_work_dir(spark, name), name)
+    write_run(table, table_dir)
+    return read_latest_run(spark, table_dir)
+
+
+def curated_case_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write the analysis-ready case table, one clean row per case, and return it."""
+    curated = histories.curated_cases(
+        cases_table(spark, data_dir, with_order=True),
+        updates_table(spark, data_dir),
+        municipalities_table(spark, data_dir),
+    )
+    return _published(spark, curated, "curated_cases", work_dir)
+
+
+def case_status_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write every care status each case had, with its period, and return the table."""
+    history = histories.case_status_history(
+        cases_table(spark, data_dir, with_order=True), updates_table(spark, data_dir)
+    )
+    return _published(spark, history, "status_history", work_dir)
+
+
+def public_case_extract(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write the line list for publication, in which nobody stands out, and return it."""
+    extract = histories.public_case_extract(
+        cases_table(spark, data_dir, with_order=True), municipalities_table(spark, data_dir)
+    )
+    return _published(spark, extract, "public_extract", work_dir)
+
+
+def hospital_stay_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hospital stays end, by days since admission."""
+    return histories.hospital_stay_outcomes(updates_table(spark, data_dir))
+
+
 # Approximate summaries -----------------------------------------------------
 
 def approx_distinct_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:

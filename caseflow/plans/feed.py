@@ -8,6 +8,7 @@ in the line list are quarantined, never applied.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from caseflow.functions.parsing import leading_date
 from caseflow.operators.aggregates import count_by
 from caseflow.operators.feed import current_state, latest_change, orphan_changes
 from caseflow.operators.lines import last_line_per_case
+from caseflow.plans.sql_text import leading_date_sql
 from caseflow.schema import HOSPITAL, INTENSIVE_CARE
 from caseflow.storage import new_run_id, write_run
 
@@ -51,14 +53,15 @@ def publish_current_state(cases: DataFrame, updates: DataFrame, out_dir: str) ->
     return paths
 
 
-def care_status_as_of(cases: DataFrame, updates: DataFrame, as_of) -> DataFrame:
-    """Cases per care status as the feed described them just before ``as_of``.
+def care_status_as_of(cases: DataFrame, updates: DataFrame, as_of: dt.date = dt.date(2020, 8, 7)) -> DataFrame:
+    """Cases per care status as they stood when the day ``as_of`` began.
 
-    Changes published at or after ``as_of`` are ignored; the filter reaches
-    the feed's scan.  Cases without an earlier change keep their reported
-    status.
+    Only cases notified on an earlier date count, with the latest change
+    published before that moment, or else with the status of their line.  Cases
+    without a readable notification date are left out.
     """
-    return count_by(current_state(cases, updates, as_of=as_of), "care_status")
+    state = current_state(cases, updates, extra_line_columns=["notified_at"], as_of=as_of)
+    return count_by(state.where(leading_date("notified_at") < F.lit(as_of)), "care_status")
 
 
 def care_status_at_cutoff(cases: DataFrame, updates: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def care_status_at_cutoff(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """
     last_day = cases.agg(F.max(leading_date("notified_at")))
     cutoff = F.date_add(last_day.scalar(), 1).cast("timestamp_ntz")
-    return care_status_as_of(cases, updates, cutoff)
+    return count_by(current_state(cases, updates, as_of=cutoff), "care_status")
 
 
 def current_care_status_counts(cases: DataFrame, updates: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ _LATEST = (
     "u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id "
     "ORDER BY published_at DESC, update_id DESC) AS rn FROM case_updates) WHERE rn = 1)"
 )
-_STATE = (
+STATE_SQL = (
     f"WITH {_LAST_LINE}, {_LATEST}, s AS (SELECT l.case_id, "
     "CASE WHEN u.update_id IS NOT NULL THEN u.care_status ELSE l.care_status END AS care_status, "
     "CASE WHEN u.update_id IS NOT NULL THEN u.health_status ELSE l.health_status END AS health_status, "
@@ -151,9 +154,17 @@ _STATE = (
 # they read ``case_reports_ordered``: the line list read with DuckDB's
 # ``file_row_number = true``, which adds each line's position in its file.
 APPLY_CASE_UPDATES_SQL = (
-    _STATE + "SELECT case_id, care_status, health_status, recovered_at, died_at, update_id, "
+    STATE_SQL + "SELECT case_id, care_status, health_status, recovered_at, died_at, update_id, "
     "updated_at FROM s"
 )
+CARE_STATUS_AS_OF_SQL = (
+    f"WITH l AS (SELECT case_id, care_status, {leading_date_sql('notified_at')} AS day FROM case_reports_ordered "
+    "QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY file_row_number DESC) = 1), "
+    "u AS (SELECT case_id, arg_max((care_status, 1), (published_at, update_id)) AS c FROM case_updates "
+    "WHERE published_at < TIMESTAMP '2020-08-07' GROUP BY case_id) "
+    "SELECT CASE WHEN u.c IS NULL THEN l.care_status ELSE u.c[1] END AS care_status, COUNT(*) AS n_cases "
+    "FROM l LEFT JOIN u USING (case_id) WHERE l.day < DATE '2020-08-07' GROUP BY ALL"
+)
 CARE_STATUS_AT_CUTOFF_SQL = (
     f"WITH {_LAST_LINE}, "
     "cut AS (SELECT CAST(MAX(CASE WHEN regexp_matches(notified_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -165,13 +176,13 @@ CARE_STATUS_AT_CUTOFF_SQL = (
     "COUNT(*) AS n_cases FROM l LEFT JOIN u USING (case_id) GROUP BY 1"
 )
 CURRENT_CARE_STATUS_COUNTS_SQL = (
-    _STATE + "SELECT care_status, COUNT(*) AS n_cases FROM s GROUP BY care_status"
+    STATE_SQL + "SELECT care_status, COUNT(*) AS n_cases FROM s GROUP BY care_status"
 )
 STATUS_TRANSITIONS_SQL = (
-    _STATE + "SELECT from_status, care_status AS to_status, COUNT(*) AS n_cases FROM s GROUP BY ALL"
+    STATE_SQL + "SELECT from_status, care_status AS to_status, COUNT(*) AS n_cases FROM s GROUP BY ALL"
 )
 HOSPITALISED_BY_DEPARTMENT_SQL = (
-    _STATE + "SELECT m.department_name, COUNT(*) FILTER (WHERE s.care_status = 'Hospital') "
+    STATE_SQL + "SELECT m.department_name, COUNT(*) FILTER (WHERE s.care_status = 'Hospital') "
     "AS n_hospital, COUNT(*) FILTER (WHERE s.care_status = 'Hospital UCI') AS n_icu "
     "FROM s JOIN municipalities m USING (city_code) "
     "WHERE s.care_status IN ('Hospital', 'Hospital UCI') GROUP BY m.department_name"
