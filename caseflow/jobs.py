@@ -49,6 +49,8 @@ from caseflow.streaming.runner import (
     run_complete,
     run_keyed_updates,
 )
+from caseflow.streaming.silence import report_silent_cases
+from caseflow.streaming.totals import update_department_totals
 
 def cases_table(spark: SparkSession, data_dir: str, *, with_order: bool = False) -> DataFrame:
     """The raw line list of ``data_dir``."""
@@ -592,6 +594,13 @@ def weekly_case_nowcast(
     return surveillance.weekly_case_nowcast(cases_table(spark, data_dir), as_of)
 
 
+def weekly_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's weekly lines, as forecast two weeks ahead and as they came."""
+    return surveillance.weekly_case_forecast(
+        cases_table(spark, data_dir), municipalities_table(spark, data_dir)
+    )
+
+
 # Case histories -------------------------------------------------------------
 
 def _published(spark: SparkSession, table: DataFrame, name: str, work_dir: str | None) -> DataFrame:
@@ -752,6 +761,22 @@ def status_change_counts_stream(
     return _read_result(spark, out, counts)
 
 
+def silent_hospital_cases_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Stream the change feed and report hospital cases without news for 14 days."""
+    work = work_dir or fresh_work_dir(spark, "silent_hospital_cases_stream")
+    return report_silent_cases(_stream_table(spark, data_dir, "case_updates", UPDATE_SCHEMA), work)
+
+
+def incremental_department_totals(
+    spark: SparkSession, files_dir: str, municipalities: DataFrame, work_dir: str
+) -> DataFrame:
+    """Add the line-list files of ``files_dir`` not seen before to the totals in ``work_dir``."""
+    lines = read_stream(spark, files_dir, RAW_CASE_SCHEMA, files_per_batch=1)
+    return update_department_totals(lines, municipalities, work_dir)
+
+
 # Single operators over the whole line list ----------------------------------
 
 def selected_columns(spark: SparkSession, data_dir: str) -> DataFrame:

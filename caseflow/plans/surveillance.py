@@ -212,6 +212,32 @@ def weekly_case_nowcast(cases: DataFrame, as_of: dt.date = dt.date(2020, 8, 7))
     )
 
 
+def weekly_case_forecast(cases: DataFrame, municipalities: DataFrame, damping: float = 0.5) -> DataFrame:
+    """Each department's weekly lines, as forecast two weeks ahead and as they came.
+
+    A forecast takes the department's latest known week, the one two weeks before,
+    and carries on the growth of the whole country: its last two known weeks over
+    the two before them, to the power ``damping``, since growth seldom lasts.
+    Starts with the tenth week of the line list; weeks begin on Monday.
+    """
+    daily = _lines_per_day(cases, municipalities, "department_name")
+    weekly = daily.select("department_name", F.trunc("day", "week").alias("day"), "n_cases")
+    dense = on_every_day(weekly, _departments(municipalities), "department_name", ["n_cases"], step_days=7)
+    # All departments have the same weeks, so the country's sums line up with each of them.
+    country = dense.withColumn("country", F.sum("n_cases").over(Window.partitionBy("day")))
+    in_order = Window.partitionBy("department_name").orderBy("day")
+    two_weeks = lambda last: F.sum("country").over(in_order.rowsBetween(last - 1, last))
+    growth = (two_weeks(-2) + 1) / (two_weeks(-4) + 1)
+    forecast = country.select(
+        "department_name",
+        F.col("day").alias("week_start"),
+        "n_cases",
+        (F.lag("n_cases", 2).over(in_order) * F.pow(growth, F.lit(damping))).alias("n_expected"),
+        F.row_number().over(in_order).alias("_week"),
+    )
+    return forecast.where(F.col("_week") >= 10).drop("_week")
+
+
 # Expected-result queries (DuckDB SQL).  Occupancy needs the line list's row order, see plans.feed.
 _NOTIFIED = leading_date_sql("notified_at")
 _LOCATED = (

@@ -14,6 +14,7 @@ from caseflow.streaming.runner import (
     run_append,
     run_complete,
     run_keyed_updates,
+    run_merged,
 )
 
 __all__ = [
@@ -25,6 +26,7 @@ __all__ = [
     "run_append",
     "run_complete",
     "run_keyed_updates",
+    "run_merged",
     "status_change_counts",
     "weekly_notifications",
 ]
