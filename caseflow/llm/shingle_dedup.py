@@ -179,25 +179,96 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _block_counts(members: DataFrame, group: str, block_size: int) -> DataFrame:
-    """Into how many blocks each group of two or more members falls."""
-    sizes = members.groupBy(group).agg(F.count("*").alias("size")).where("size > 1")
-    return sizes.select(group, (1 + F.floor(F.col("size") / block_size)).alias("blocks"))
+def _sizes(members: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """The number of members per group, and of the blocks it needs."""
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("size"))
+    return sizes.withColumn("blocks", 1 + F.floor(F.col("size") / block_size))
 
 
-def _in_block_pairs(members: DataFrame) -> DataFrame:
+def _in_block_pairs(members: DataFrame, block_size: int) -> DataFrame:
     """Each member once per pair of its own block with a block of its group.
 
-    Replaces ``blocks`` by ``first`` and ``second``, the numbers of the two.  Any
-    two members of a group meet in some pair.
+    ``first`` and ``second`` are the numbers of the two.  Any two members of a
+    group meet in some pair.
     """
     own = F.pmod("node", "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return (
-        members.select("*", own.alias("own"), other.alias("other"))
-        .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
-        .drop("blocks", "own", "other")
+    sized = members.join(_sizes(members, ["group"], block_size).where("size > 1"), "group")
+    return sized.select("group", "node", own.alias("own"), other.alias("other")).select(
+        "group", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "node"
+    )
+
+
+def _between_parts(members: DataFrame, block_size: int) -> DataFrame:
+    """Members of groups in several ``part``s, so that those of different parts meet.
+
+    A large part has blocks of its own, which meet those of other parts but not each
+    other.  Small parts share blocks.
+    """
+    parts = _sizes(members, ["group", "part"], block_size)
+    is_large = F.col("size") >= block_size
+    small = F.sum(F.when(~is_large, F.col("size")).otherwise(0)).alias("small")
+    several = parts.groupBy("group").agg(F.count("*").alias("parts"), small).where("parts > 1")
+    shared = F.pmod(F.xxhash64("part"), 1 + F.floor(F.col("small") / block_size))
+    placed = (
+        members.join(parts.join(several, "group"), ["group", "part"])
+        .withColumn("block", F.when(is_large, F.pmod("node", "blocks")).otherwise(shared))
+        .select("group", "node", F.when(is_large, F.col("part")).alias("large"), "block")
+    )
+    block = F.struct("large", "block")
+    blocks = placed.select("group", block.alias("one")).distinct()
+    others = blocks.withColumnRenamed("one", "two")
+    same_part = F.coalesce(F.col("one.large") == F.col("two.large"), F.lit(False))
+    pairs = blocks.join(others, "group").where((F.col("one") <= F.col("two")) & ~same_part)
+    sides = pairs.select(
+        "group",
+        F.xxhash64("one", "two").alias("first"),
+        F.explode(F.array_distinct(F.array("one", "two"))).alias("own"),
+    )
+    same_block = (F.col("own.block") == F.col("block")) & F.col("own.large").eqNullSafe(F.col("large"))
+    return sides.join(placed, (sides["group"] == placed["group"]) & same_block).select(
+        sides["group"], "first", F.lit(0).cast("long").alias("second"), "node"
+    )
+
+
+def _links_within(members: DataFrame, data_of, block_size: int, link) -> DataFrame:
+    """Links (a, b) that join all members of each group that ``link`` finds alike.
+
+    ``members`` has ``group`` and ``node``, and ``data_of`` gives what is compared as
+    ``data``, for all nodes or for those of a table.
+    Groups of up to ``block_size`` are compared at once.  In larger ones, members
+    are first linked within blocks, and then one of each linked part with the
+    others.  Only where several parts are left do their members meet, so the
+    copies of a group that hangs together grow with its size alone.
+    """
+    keys = ["group", "first", "second"]
+
+    def compared(placed: DataFrame, data: DataFrame) -> DataFrame:
+        dealt = placed.join(data, "node").select(*keys, "node", "data").repartition(*keys)
+        return dealt.sortWithinPartitions(*keys).mapInArrow(link, "a long, b long")
+
+    sizes = _sizes(members, ["group"], block_size).where("size > 1")
+    own = F.pmod("node", "blocks").alias("first")
+    zero = F.lit(0).cast("long").alias("second")
+    own_blocks = members.join(sizes, "group").select("group", own, zero, "node")
+    links = written(compared(own_blocks, data_of()), "block-links")
+    large = written(
+        members.join(sizes.where("blocks > 1").select("group"), "group").select("group", "node"), "large-groups"
     )
+    if large.isEmpty():
+        return links
+    for meet in (_in_block_pairs, _between_parts):
+        parts = connected_components(links.join(large.select(F.col("node").alias("a")).distinct(), "a"))
+        in_parts = large.join(parts, "node", "left").select(
+            "group", "node", F.coalesce("component", "node").alias("part")
+        )
+        if meet is _in_block_pairs:
+            in_parts = in_parts.groupBy("group", "part").agg(F.min("node").alias("node"))
+        met = written(meet(in_parts, block_size), "block-pairs")
+        if not met.isEmpty():
+            data = data_of(met.select("node").distinct())
+            links = written(links.unionByName(compared(met, data)), "block-links")
+    return links
 
 
 def _coarse_links(sketches: DataFrame) -> DataFrame:
@@ -215,67 +286,56 @@ def _coarse_links(sketches: DataFrame) -> DataFrame:
         F.transform("following", lambda x: F.xxhash64("value", x))
     )
     members = written(
-        listed.join(lengths, "value").select(F.explode(lists).alias("list"), "node"), "lists"
+        listed.join(lengths, "value").select(F.explode(lists).alias("group"), "node"), "lists"
     )
-    keys = ["list", "first", "second"]
-    blocks = _block_counts(members, "list", _BLOCK_SKETCHES)
-    met = _in_block_pairs(members.join(blocks, "list")).join(texts, "node")
 
     def link(batches) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, keys=3):
             if run.num_rows > 1:
                 nodes = run.column("node").to_numpy()
                 sketches = np.full((len(nodes), SKETCH_SIZE), _NONE)
-                for row, values in enumerate(run.column("sketch").to_pylist()):
+                for row, values in enumerate(run.column("data").to_pylist()):
                     sketches[row, : len(values) // 8] = np.frombuffer(values, np.uint64)
                 if links := np.array(alike_by_sketch(sketches), np.int64).reshape(-1, 2).T.tolist():
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(nodes[side]) for side in links], names=["a", "b"]
                     )
 
-    return (
-        met.select(*keys, "node", "sketch")
-        .repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .mapInArrow(link, "a long, b long")
-    )
+    def sketches_of(nodes: DataFrame | None = None) -> DataFrame:
+        wanted = texts if nodes is None else texts.join(nodes, "node", "left_semi")
+        return wanted.select("node", F.col("sketch").alias("data"))
+
+    return _links_within(members, sketches_of, _BLOCK_SKETCHES, link)
 
 
 def _exact_links(docs: DataFrame, sketches: DataFrame, coarse: DataFrame, words: int, percent: int):
     """Links that join all texts of coarse groups whose full sets are similar enough."""
-    holders = (
-        sketches.join(coarse, "node")
-        .groupBy("node", "component")
-        .agg(F.min("id").alias("holder"))
-    )
-    wanted = holders.join(_block_counts(coarse, "component", _BLOCK_TEXTS), "component")
-    found = docs.join(wanted, docs["id"].eqNullSafe(wanted["holder"])).select(
-        "component", "blocks", "node", "text"
-    )
-
+    holders = sketches.join(coarse, "node").groupBy("node").agg(F.min("id").alias("holder"))
     def full_sets(batches) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in small_batches(batches):
-            sets = [shingler.shingles(text) for text in texts_of(batch, 3)]
+            sets = [shingler.shingles(text) for text in texts_of(batch)]
             # Where an id is repeated, another text may have come along.
-            right = [set_hash(s) == n for s, n in zip(sets, batch.column(2).to_pylist())]
+            right = [set_hash(s) == n for s, n in zip(sets, batch.column(0).to_pylist())]
             whole = pa.array([s.tobytes() for s in sets], pa.binary())
-            yield batch.set_column(3, "shingles", whole).filter(pa.array(right, pa.bool_()))
+            yield batch.set_column(1, "data", whole).filter(pa.array(right, pa.bool_()))
 
-    full = found.mapInArrow(full_sets, "component long, blocks long, node long, shingles binary")
-    keys = ["component", "first", "second"]
-    pairs = _in_block_pairs(full).select(*keys, "node", "shingles")
+    def sets_of(nodes: DataFrame | None = None) -> DataFrame:
+        wanted = holders if nodes is None else holders.join(nodes, "node", "left_semi")
+        found = docs.join(wanted, docs["id"].eqNullSafe(wanted["holder"])).select("node", "text")
+        return found.mapInArrow(full_sets, "node long, data binary")
 
     def compare(batches) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, keys=3):
             nodes = run.column("node").to_numpy()
-            sets = [np.frombuffer(s, np.uint64) for s in run.column("shingles").to_pylist()]
+            sets = [np.frombuffer(s, np.uint64) for s in run.column("data").to_pylist()]
             heads, _ = group_heads(alike_in_full(sets, percent))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes), pa.array(nodes[heads])], names=["a", "b"]
             )
 
-    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    members = coarse.select(F.col("component").alias("group"), "node")
+    return _links_within(members, sets_of, _BLOCK_TEXTS, compare)
 
 
 def _grouped(docs: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
