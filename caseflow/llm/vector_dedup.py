@@ -23,6 +23,7 @@ from caseflow.llm.tables import written
 
 _CELL_VECTORS = 4_000  # there is a pivot for about so many vectors of the largest label
 _MAX_PIVOTS = 1_000  # beyond them, cells have more blocks
+_SAMPLE = 1_000  # so many vectors tell how many copies some pivots cause
 _BLOCK_VECTORS = 1_500
 _SLACK = 1e-6  # for rounding in distances, so no partner at a border is missed
 
@@ -37,23 +38,46 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def _pivots(distinct: DataFrame) -> dict[int, np.ndarray]:
+def _cells(vectors: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """For unit vectors, the cell each is at home in, and which cells are within ``reach``."""
+    near = vectors @ pivots.T
+    home = near.argmax(1)
+    between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 1e-24))[home]
+    to_border = (near.max(1, keepdims=True) - near) / between
+    return home, to_border <= reach + _SLACK
+
+
+def _fewest_copies(sample: np.ndarray, pivots: np.ndarray, in_label: int, reach: float) -> np.ndarray:
+    """The first 1, 2, 4, ... pivots with which the fewest copies of vectors are written."""
+
+    def copies(count: int) -> float:
+        visits = _cells(sample, pivots[:count], reach)[1].sum(1).mean()
+        blocks = 1 + visits * in_label / count // _BLOCK_VECTORS
+        return (1 + visits) * blocks
+
+    counts = [2**i for i in range(len(pivots).bit_length())]
+    return pivots[: min(counts, key=copies)]
+
+
+def _pivots(distinct: DataFrame, reach: float) -> dict[int, np.ndarray]:
     """For each dimension, some unit vectors that lie among the data; any would do."""
     largest = distinct.groupBy("size", "label").count().groupBy("size")
     counts = largest.agg(F.max("count"), F.sum("count")).collect()
     pivots = {}
     for size, in_label, total in counts:
         wanted = 1 + min(in_label // _CELL_VECTORS, _MAX_PIVOTS - 1)
-        picked = F.pmod(F.xxhash64("node"), F.lit(max(1, total // (4 * wanted)))) == 0
-        rows = distinct.where((F.col("size") == size) & picked).orderBy("node").limit(wanted)
+        sampled = wanted + _SAMPLE
+        picked = F.pmod(F.xxhash64("node"), F.lit(max(1, total // (4 * sampled)))) == 0
+        rows = distinct.where((F.col("size") == size) & picked).orderBy("node").limit(sampled)
         found = [row.vector for row in rows.collect()]
-        pivots[size] = _unit(np.array(found)) if found else np.eye(size)[:1]
+        sample = _unit(np.array(found)) if found else np.eye(size)[:1]
+        pivots[size] = _fewest_copies(sample, sample[:wanted], in_label, reach)
     return pivots
 
 
 def _in_cells(distinct: DataFrame, reach: float) -> DataFrame:
     """Each vector at home in one cell, and as a visitor in those within ``reach``."""
-    pivots = _pivots(distinct)
+    pivots = _pivots(distinct, reach)
     schema = StructType(list(distinct.schema)).add("cell", "long").add("home", "boolean")
 
     def place(batches) -> Iterator[pa.RecordBatch]:
@@ -61,11 +85,8 @@ def _in_cells(distinct: DataFrame, reach: float) -> DataFrame:
             sizes = batch.column("size").to_numpy(zero_copy_only=False)
             for size in set(sizes.tolist()):
                 members = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                near = _unit(_matrix(members.column("vector"))) @ pivots[size].T
-                home = near.argmax(1)
-                between = np.linalg.norm(pivots[size][home][:, None] - pivots[size][None], axis=2)
-                to_border = (near.max(1, keepdims=True) - near) / np.maximum(between, 1e-12)
-                row, cell = np.nonzero(to_border <= reach + _SLACK)
+                home, visits = _cells(_unit(_matrix(members.column("vector"))), pivots[size], reach)
+                row, cell = np.nonzero(visits)
                 copies = members.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [*copies.columns, pa.array(cell), pa.array(cell == home[row])],
