@@ -2,9 +2,9 @@
 
 Each text is cut where a rolling hash over its last characters has a fixed
 pattern.  Such cuts depend on nearby text alone, so copies of a passage fall
-into the same chunks wherever they stand.  Documents are sent to tasks by
-their smallest chunk hash, which brings copies together, and each task encodes
-a chunk once.  The text around a join of two chunks is then encoded again, from
+into the same chunks wherever they stand.  Documents of neighbouring tasks are
+sent on by their smallest chunk hash, which brings copies together, and each
+task encodes a chunk once.  The text around a join of two chunks is then encoded again, from
 the last to the first place where both sides are known to agree with an
 encoding of the whole text.
 """
@@ -12,12 +12,12 @@ encoding of the whole text.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from caseflow.llm.batches import small_batches, texts_of
@@ -25,8 +25,8 @@ from caseflow.llm.byte_bpe import ByteBpe, byte_bpe
 
 _MEAN_CHUNK = 1024  # characters; a power of two
 _WINDOW_DOUBLINGS = 4  # the hash covers the last 16 characters
-# One task of the first pass sends at most this many documents of one place to one partition.
-_COPIES_TOGETHER = 64
+# Copies of a text meet if they come from the same so many tasks of the first pass.
+_TASKS_TOGETHER = 8
 _REMEMBERED_CHARACTERS = 32_000_000
 # A space between two other characters: tokens never reach across its start.
 _AGREED = re.compile(r"(?<=\S) (?=\S)")
@@ -99,7 +99,8 @@ def encode_corpus(
     """
 
     def place(batches) -> Iterator[pa.RecordBatch]:
-        sent: Counter[int] = Counter()
+        # Copies meet if they come from neighbouring tasks, so no task gets all of a frequent text.
+        neighbours = TaskContext.get().partitionId() // _TASKS_TOGETHER
         for batch in small_batches(batches):
             texts = texts_of(batch)
             cuts = [chunk_cuts(text) for text in texts]
@@ -107,11 +108,7 @@ def encode_corpus(
             for text, at in zip(texts, cuts):
                 chunks = (text[a:b].encode("utf-8", "replace") for a, b in zip(at, at[1:]))
                 smallest = min(map(xxhash.xxh64_intdigest, chunks)) >> 1
-                # Copies beyond a number go on to another partition, so no task gets all of them.
-                places.append(smallest ^ (sent[smallest] // _COPIES_TOGETHER))
-                sent[smallest] += 1
-            if len(sent) > 1_000_000:
-                sent.clear()
+                places.append(smallest ^ neighbours)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.string()), pa.array(places, pa.int64())],
                 names=["id", "text", "place"],
