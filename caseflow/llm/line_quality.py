@@ -17,11 +17,14 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A line is boilerplate in more documents of a source than this, however large the source.
 MAX_LINE_DOCUMENTS = 50
+#: Shorter lines, such as headings, are never boilerplate.
+MIN_LINE_WORDS = 5
 #: A document with less than this share of its characters outside boilerplate is rejected.
 MIN_OWN_SHARE = 0.2
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SPACE = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
+_LONG_LINE = rf"([^ \t-\r]++[ \t-\r]++){{{MIN_LINE_WORDS - 1}}}[^ \t-\r]"
 
 
 def _trimmed(text: Column) -> Column:
@@ -48,7 +51,8 @@ def text_profiles(
     lines with a word that equal an earlier line, and words in runs of three
     that occur twice or more.  For comparing documents there are ``source``,
     ``row`` (a hash of the whole row), ``text_hash`` (exact copies agree in it)
-    and ``lines``, the distinct lines as (hash with the source, characters).
+    and ``lines``, the distinct lines as (hash with the source, characters,
+    whether it has ``MIN_LINE_WORDS``).
     A null text counts as empty.
     """
     base = docs.select(
@@ -77,6 +81,7 @@ def text_profiles(
     keyed = lambda line: F.struct(
         F.xxhash64(F.col("_source"), F.lower(_trimmed(line))).alias("line"),
         F.length(line).alias("chars"),
+        line.rlike(_LONG_LINE).alias("long"),
     )
     measures = {
         "n_words": F.size("_words"),
@@ -98,11 +103,13 @@ def text_profiles(
 def boilerplate_lines(profiles: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Lines that too many documents of a source share, as (line, first_id).
 
-    Case and outer white space don't matter.  Every distinct text counts, so
+    Lines of fewer than ``MIN_LINE_WORDS`` don't count, nor do case and outer white
+    space matter.  Every distinct text counts, so
     only exact copies count once.  ``first_id`` is the smallest id with the
     line; that document keeps it.
     """
-    lines = profiles.select("source", "text_hash", id_column, F.explode("lines.line").alias("line"))
+    long = F.filter("lines", lambda line: line["long"])
+    lines = profiles.select("source", "text_hash", id_column, F.explode(long["line"]).alias("line"))
     return (
         lines.groupBy("line", "text_hash", "source")
         .agg(F.min(id_column).alias("first_id"))
@@ -127,12 +134,13 @@ def judge_quality(
     """
     profiles = written(text_profiles(docs, id_column, text_column, source_column), "text-profiles")
     shared = boilerplate_lines(profiles, id_column)
-    lines = profiles.select("row", F.col(id_column).alias("_id"), F.explode("lines").alias("_line"))
+    long = F.filter("lines", lambda line: line["long"])
+    lines = profiles.select("row", F.col(id_column).alias("_id"), F.explode(long).alias("_line"))
     lost = (
         lines.select("row", "_id", "_line.line", "_line.chars")
-        .distinct()
         .join(shared, "line")
         .where(~F.col("_id").eqNullSafe(F.col("first_id")))
+        .distinct()
         .groupBy(F.col("row").alias("_row"), "_id")
         .agg(F.sum("chars").alias("_lost"), F.collect_set("line").alias("boilerplate"))
     )

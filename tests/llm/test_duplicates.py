@@ -73,6 +73,15 @@ def test_texts(spark, monkeypatch, small_blocks):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_copies_of_a_large_group_grow_with_its_size(spark):
+    def copies(size):
+        members = spark.range(size).selectExpr("1L AS group", "id AS node", "IF(id < 20, id, -1L) AS part")
+        return shingle_dedup._between_parts(members, 100).count() / size
+
+    # Most members hang together, and only the few others meet them.
+    assert copies(8_000) < 1.5 * copies(1_000) < 6
+
+
 def test_odd_texts(odd_docs):
     rows = link_near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
@@ -94,6 +103,7 @@ def test_vectors(spark, monkeypatch, small_cells):
     if small_cells:
         monkeypatch.setattr(vector_dedup, "_CELL_VECTORS", 40)
         monkeypatch.setattr(vector_dedup, "_BLOCK_VECTORS", 25)
+        monkeypatch.setattr(vector_dedup, "_fewest_copies", lambda sample, pivots, *_: pivots)
     random_ = np.random.default_rng(9)
     centers = random_.normal(size=(12, 8))
     vectors = centers[random_.integers(12, size=300)] + random_.normal(0, 0.25, (300, 8))
@@ -123,3 +133,13 @@ def test_vectors(spark, monkeypatch, small_cells):
     assert [rows[i].n_links for i in ids] == n_links
     assert [rows[i].component_id for i in ids] == smallest_reachable(ids, linked)
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_pivots_cause_few_copies(spark, data_root, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "_CELL_VECTORS", 10)
+    vectors = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    distinct = vectors.selectExpr(
+        "vec_id AS node", "label", "CAST(embedding AS array<double>) AS vector", "size(embedding) AS size"
+    )
+    placed = vector_dedup._in_cells(distinct, (2 - 2 * 0.93) ** 0.5)
+    assert distinct.count() <= placed.count() <= 3 * distinct.count()
