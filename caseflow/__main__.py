@@ -19,12 +19,14 @@ _PARAMETERS = ["spark", "data_dir"]
 
 
 def available_jobs() -> dict:
-    """Job name to function, for every public ``(spark, data_dir)`` job."""
+    """Job name to function, for every public job that needs no more than ``(spark, data_dir)``."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_") or name in _TABLE_READERS:
             continue
-        if list(inspect.signature(fn).parameters) in (_PARAMETERS, [*_PARAMETERS, "work_dir"]):
+        parameters = inspect.signature(fn).parameters
+        required = [p.name for p in parameters.values() if p.default is inspect.Parameter.empty]
+        if required == _PARAMETERS:
             found[name] = fn
     return found
 
