@@ -46,6 +46,7 @@ from caseflow.streaming.runner import (
     read_complete_result,
     read_keyed_result,
     read_stream,
+    run_append,
     run_complete,
     run_keyed_updates,
 )
@@ -716,22 +717,25 @@ def daily_notification_stream(
 
 
 def windowed_notifications_watermark(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, n_deliveries: int = 8
 ) -> DataFrame:
-    """Stream the line list into weekly counts closed after 21 days of lateness.
+    """Stream the line list into weekly counts, each closed after 21 days of lateness.
 
-    Lines reported after their week closed are dropped, however the table is cut into files.
+    The lines arrive in ``n_deliveries`` deliveries in report order, so lateness does
+    not depend on how the table is cut into files.  Lines that a delivery brings
+    after their week closed are dropped.  Every run starts anew, in a new ``work_dir``.
     """
     work = work_dir or fresh_work_dir(spark, "windowed_notifications_watermark")
-    found = stream_notifications.week_closings(cases_table(spark, data_dir))
-    # A row per week, found once instead of in every micro-batch.
-    closings = spark.createDataFrame(found.collect(), found.schema)
-    weekly = stream_notifications.punctual_weekly_notifications(
-        _stream_table(spark, data_dir, "case_reports", RAW_CASE_SCHEMA), closings
-    )
-    out = run_complete(weekly, os.path.join(work, "result"), os.path.join(work, "checkpoint"))
-    closed = _read_result(spark, out, weekly).join(F.broadcast(closings), "week_start")
-    return closed.select("week_start", F.date_add("week_start", 6).alias("week_end"), "n_cases")
+    inbox, out, checkpoint = (os.path.join(work, d) for d in ("deliveries", "result", "checkpoint"))
+    lines = cases_table(spark, data_dir).select("case_id", "notified_at")
+    mode = "errorifexists"
+    for delivery in stream_notifications.deliveries(lines, n_deliveries):
+        delivery.select("notified_at").write.mode(mode).parquet(inbox)
+        mode = "append"
+        arriving = read_stream(spark, inbox, lines.select("notified_at").schema)
+        weekly = stream_notifications.weekly_notifications(arriving, lateness="21 days")
+        run_append(weekly, out, checkpoint)
+    return spark.read.schema(weekly.schema).parquet(out)
 
 
 def latest_status_stream(

@@ -38,15 +38,15 @@ def _risk_features(df: DataFrame) -> DataFrame:
     ).where(F.col("age_value").isNotNull())
 
 
-def _weighted(lines: DataFrame) -> DataFrame:
-    """Collapse lines with equal features, label and fold into one row weighted by their count.
+def _weighted(cases: DataFrame) -> DataFrame:
+    """Collapse cases with equal features, label and fold into one row weighted by their count.
 
-    The likelihood of a weighted row equals that of its lines, so the fitted
+    The likelihood of a weighted row equals that of its cases, so the fitted
     model is the same, but each training iteration reads a table bounded by
     the number of distinct (age, sex, department, label) combinations rather
-    than the number of lines.
+    than the number of cases.
     """
-    return lines.groupBy(*_RISK_INPUTS, "label", "held_out").agg(
+    return cases.groupBy(*_RISK_INPUTS, "label", "held_out").agg(
         F.count(F.lit(1)).cast("double").alias("weight")
     )
 
@@ -92,23 +92,26 @@ class DeathRiskResult:
 def death_risk_model(
     cases: DataFrame, seed: int = 7, folds: int = 5, model_path: str | None = None
 ) -> DeathRiskResult:
-    """Train a logistic model of death on closed lines and score every case.
+    """Train a logistic model of death on closed cases and score every case.
 
-    Closed lines have care status exactly 'Recuperado' (label 0) or
-    'Fallecido' (label 1).  Features: parsed age (and its square), upper-cased
+    Closed cases have a line with care status exactly 'Recuperado' (label 0) or
+    'Fallecido' (label 1); the last such line counts, so a case reported on many
+    lines weighs no more than others.  Features: parsed age (and its square), upper-cased
     sex and department as written; lines with a null age are neither trained
     on nor scored.  One case id in ``folds`` is held out of training, chosen
     by a seeded hash so reruns pick the same ones; ``evaluation`` reports the
     area under the ROC curve and the mean predicted against the observed
-    death share on the held-out lines.  Scores: one row per distinct case id
+    death share on the held-out cases.  Scores: one row per distinct case id
     whose last line has an age, scored from that line.  ``cases`` must carry
     ``_line_order``.  With ``model_path`` the fitted pipeline is saved there.
 
-    Training and evaluation run on lines collapsed to weighted feature
+    Training and evaluation run on cases collapsed to weighted feature
     combinations (see ``_weighted``); only scoring touches every case.
     """
     status = F.col("care_status")
-    closed = _risk_features(cases.where(status.isin(RECOVERED, DECEASED))).select(
+    closed_lines = cases.where(status.isin(RECOVERED, DECEASED))
+    last_closed = last_line_per_case(closed_lines, ["age", "sex", "department", "care_status"])
+    closed = _risk_features(last_closed).select(
         *_RISK_INPUTS,
         (status == DECEASED).cast("double").alias("label"),
         _is_held_out(seed, folds).alias("held_out"),

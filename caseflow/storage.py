@@ -1,7 +1,8 @@
 """Where jobs keep checkpoints and tables, and how tables are replaced.
 
 Everything a job writes on its own goes under the cluster's shared checkpoint
-folder, named by the ``spark.checkpoint.dir`` setting of the session.  Only a
+folder, named by the ``spark.checkpoint.dir`` setting of the session, or in the
+shared folder that ``spark.caseflow.workDir`` names.  Only a
 local session without that setting gets a private temporary folder, which is
 then set as the session's checkpoint folder so later jobs share it.
 
@@ -22,6 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 RUN_COLUMN = "run_id"
+WORK_DIR_SETTING = "spark.caseflow.workDir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,8 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), "caseflow", job, uuid.uuid4().hex)
+    """A new, empty folder for one run of ``job``.
+
+    It lies in the folder that the session setting ``spark.caseflow.workDir``
+    names, or else under the checkpoint folder.
+    """
+    root = spark.conf.get(WORK_DIR_SETTING, None) or os.path.join(checkpoint_root(spark), "caseflow")
+    return os.path.join(root, job, uuid.uuid4().hex)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

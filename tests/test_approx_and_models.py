@@ -91,6 +91,17 @@ def test_death_risk_model_quality(spark, sf001, tmp_path):
     assert scores.exceptAll(later).count() == 0
 
 
+def test_death_risk_is_judged_per_case(spark, sf001):
+    """Every line comes five more times; a case still counts once."""
+    cases = jobs.cases_table(spark, sf001, with_order=True)
+    repeated = cases.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(5)))).drop("_copy")
+    evaluation = models.death_risk_model(repeated).evaluation.first()
+    held = cases.where(F.col("care_status").isin("Recuperado", "Fallecido")).where(
+        F.pmod(F.xxhash64(F.col("case_id"), F.lit(7)), F.lit(5)) == 0
+    )
+    assert 0 < evaluation.n_held_out <= held.select("case_id").distinct().count()
+
+
 def test_department_clusters(cases):
     clusters = models.department_outcome_clusters(cases, k=4)
     rows = clusters.collect()

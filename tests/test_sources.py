@@ -21,7 +21,7 @@ from caseflow.sources import (
     with_line_order,
 )
 from caseflow.sources.tables import LINE_ORDER
-from caseflow.storage import read_latest_run
+from caseflow.storage import fresh_work_dir, read_latest_run
 
 
 def _write(path, lines):
@@ -197,3 +197,13 @@ def test_inline_table_keeps_declared_types(spark):
     people = inline_table(spark, rows, PEOPLE_SCHEMA)
     assert dict(people.dtypes)["salary"] == "int"
     assert [r.new_gender for r in gender_labels(people).collect()] == ["Female", "Unknown"]
+
+
+def test_work_folder_can_be_chosen(spark, tmp_path):
+    default = fresh_work_dir(spark, "job")
+    spark.conf.set("spark.caseflow.workDir", str(tmp_path))
+    try:
+        assert fresh_work_dir(spark, "job").startswith(str(tmp_path / "job"))
+    finally:
+        spark.conf.unset("spark.caseflow.workDir")
+    assert not default.startswith(str(tmp_path))

@@ -174,10 +174,9 @@ def test_watermark_drops_only_lines_later_than_the_allowance(spark, tmp_path):
     assert weeks[start + dt.timedelta(days=56)] == 8
 
 
-@pytest.mark.parametrize("files_per_batch, order", [(1, "cba"), (1, "abc"), (jobs.FILES_PER_BATCH, "cba")])
-def test_watermark_job_drops_late_lines(spark, tmp_path, monkeypatch, files_per_batch, order):
-    """Lateness follows the case ids, whatever files come together or first."""
-    monkeypatch.setattr(jobs, "FILES_PER_BATCH", files_per_batch)
+@pytest.mark.parametrize("order", ["cba", "abc"])
+def test_watermark_job_drops_late_lines(spark, tmp_path, order):
+    """Lateness follows the case ids, whichever file is the oldest."""
     src = tmp_path / "case_reports.parquet"
     src.mkdir()
     start = dt.date(2020, 3, 2)  # a Monday
