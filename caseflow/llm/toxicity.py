@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.batches import small_batches, texts_of
@@ -22,6 +22,8 @@ from caseflow.llm.ngrams import ngram_buckets, ngram_counts
 
 #: At most about this many labelled texts of each class are used for training.
 MAX_TEXTS_PER_CLASS = 2_500
+#: And at most this many bytes of n-gram counts of each class, which matters for very long texts.
+MAX_BYTES_PER_CLASS = 128 << 20
 _SIZES = range(4, 6)
 _BITS = 16
 _DIMENSIONS = 4
@@ -106,52 +108,60 @@ def train_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_texts: int = MAX_TEXTS_PER_CLASS,
+    max_bytes: int = MAX_BYTES_PER_CLASS,
 ) -> ToxicityModel:
     """A model learnt from the texts whose ids ``labels`` marks 1 (toxic) or 0.
 
     A class with more than about ``max_texts`` labelled texts is sampled by a
-    hash of the id, so the driver receives the n-gram counts of a bounded number
-    of texts.  Null labels and repeated ids are ignored.  Without any labels,
-    every text scores alike.
+    hash of the id, and texts leave the sample in the order of that hash until
+    their n-gram counts take at most ``max_bytes``, so what the driver receives
+    is bounded.  Null labels are ignored, and an id labelled both ways is toxic.
+    Without any labels, every text scores alike.
     """
     known = (
         labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_toxic"))
         .where(F.col("_toxic").isin(0, 1) & F.col("_id").isNotNull())
-        .dropDuplicates(["_id"])
+        .groupBy("_id")
+        .agg(F.max("_toxic").alias("_toxic"))
     )
     counts = {row[0]: row[1] for row in known.groupBy("_toxic").count().collect()}
-    chance = F.pmod(F.xxhash64("_id", F.lit("toxicity sample")), F.lit(1_000_000)) / 1_000_000
+    drawn = F.pmod(F.xxhash64("_id", F.lit("toxicity sample")), F.lit(1_000_000))
     share = F.when(F.col("_toxic") == 1, max_texts / counts.get(1, 1)).otherwise(
         max_texts / counts.get(0, 1)
     )
     # About two times ``max_texts`` ids at most, so this side of the join is small at any scale.
-    sample = F.broadcast(known.where(chance < share))
+    sample = F.broadcast(
+        known.withColumn("_drawn", drawn).where(F.col("_drawn") / 1_000_000 < share)
+    )
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            bags = [ngram_counts(text, _SIZES, _BITS) for text in texts_of(batch, 2)]
+            bags = [ngram_counts(text, _SIZES, _BITS) for text in texts_of(batch, 3)]
             used = [np.flatnonzero(bag) for bag in bags]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     batch.column(1),
+                    batch.column(2),
                     pa.array([u.astype(np.uint16).tobytes() for u in used], pa.binary()),
                     pa.array(
                         [bag[u].astype(np.float32).tobytes() for bag, u in zip(bags, used)],
                         pa.binary(),
                     ),
                 ],
-                names=["id", "toxic", "buckets", "counts"],
+                names=["id", "toxic", "drawn", "buckets", "counts"],
             )
 
     id_type = known.schema["_id"].dataType.simpleString()
-    rows = (
+    bags = (
         docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
         .join(sample, "_id")
-        .select("_id", "_toxic", "_text")
-        .mapInArrow(count, f"id {id_type}, toxic int, buckets binary, counts binary")
-        .collect()
+        .select("_id", "_toxic", "_drawn", "_text")
+        .mapInArrow(count, f"id {id_type}, toxic int, drawn long, buckets binary, counts binary")
     )
+    size = F.octet_length("buckets") + F.octet_length("counts")
+    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy("drawn"))
+    rows = bags.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).collect()
     rows = sorted((r for r in rows if r.counts), key=lambda r: (r.id, r.buckets, r.counts))
     bags = [(np.frombuffer(r.buckets, np.uint16), np.frombuffer(r.counts, np.float32)) for r in rows]
     prior = counts.get(1, 0) / max(1, sum(counts.values()))

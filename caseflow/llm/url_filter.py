@@ -3,13 +3,17 @@
 Site rules allow or block a host with its subdomains below a path.  An address
 that no rule fits is judged by a weighted vocabulary: one strict term, or
 several different soft terms, block it.  All terms are found in one pass with
-an Aho-Corasick automaton, and count only as whole words.
+an Aho-Corasick automaton, and count only as whole words.  The vocabulary in
+``url_terms.txt`` covers English, German, French and Spanish.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -27,14 +31,13 @@ class SiteRule(NamedTuple):
     path: str
 
 
-STRICT_TERMS = (
-    "adult", "casino", "escort", "gambling", "malware", "phishing", "pills", "poker", "porn",
-    "spam", "viagra", "warez", "xxx",
-)
-SOFT_TERMS = (
-    "ads", "bet", "bets", "bonus", "cheap", "click", "crack", "dating", "deal", "farm", "free",
-    "jackpot", "loan", "offer", "prize", "promo", "track", "win",
-)
+def listed_terms(weight: str) -> tuple[str, ...]:
+    """The ``strict`` or ``soft`` terms of all languages in ``url_terms.txt``."""
+    lines = files("caseflow.llm").joinpath("url_terms.txt").read_text("utf-8").splitlines()
+    found = [line.split()[2:] for line in lines if line.startswith(weight + " ")]
+    return tuple(sorted({term for terms in found for term in terms}))
+
+
 SOFT_LIMIT = 2
 
 
@@ -49,9 +52,15 @@ def vocabulary(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Au
     return automaton
 
 
+def plain_letters(url: str) -> str:
+    """An address in lower case, with escaped characters decoded and accents removed."""
+    letters = unicodedata.normalize("NFKD", unquote(url).lower())
+    return "".join(c for c in letters if not unicodedata.combining(c))
+
+
 def terms_in(url: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
     """How many different strict and soft terms stand in an address as whole words."""
-    url = url.lower()
+    url = url.lower() if url.isascii() and "%" not in url else plain_letters(url)
     found = set()
     for last, (term, strict) in automaton.iter(url):
         first = last - len(term) + 1
@@ -76,8 +85,8 @@ def path_of(url: Column) -> Column:
 def judge_urls(
     pages: DataFrame,
     rules: list[SiteRule],
-    strict: tuple[str, ...] = STRICT_TERMS,
-    soft: tuple[str, ...] = SOFT_TERMS,
+    strict: tuple[str, ...] | None = None,
+    soft: tuple[str, ...] | None = None,
     soft_limit: int = SOFT_LIMIT,
     id_column: str = "page_id",
     url_column: str = "url",
@@ -85,10 +94,13 @@ def judge_urls(
     """``host``, ``path``, ``rule`` and ``verdict`` of every address, one row per page.
 
     The longest rule that fits decides; ``rule`` is its host and path, or null
-    where the vocabulary decided.  ``n_strict`` and ``n_soft`` count the terms
+    where the vocabulary decided.  ``strict`` and ``soft`` replace the listed
+    terms; they are in lower case and without accents.  ``n_strict`` and ``n_soft`` count the terms
     found.  A null address holds no terms and is allowed.  Repeated rows stay
     repeated, and other columns are left out.
     """
+    strict = listed_terms("strict") if strict is None else strict
+    soft = listed_terms("soft") if soft is None else soft
     id_type = pages.schema[id_column].dataType.simpleString()
 
     def count_terms(batches) -> Iterator[pa.RecordBatch]:

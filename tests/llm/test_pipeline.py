@@ -21,3 +21,9 @@ def test_each_stage_keeps_the_columns(spark, sf001, odd_docs):
 
 def test_whole_run(spark, sf0001):
     check_packing(corpus_pipeline.run(spark, sf0001).collect(), 2048)
+
+
+def test_empty_table(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
