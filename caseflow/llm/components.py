@@ -9,18 +9,29 @@ from pyspark.sql import functions as F
 from caseflow.llm.tables import written
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node of ``links`` (a, b), b smaller, has a smaller neighbour beside another one."""
+    ends = F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("smaller")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("smaller")),
+    )
+    nodes = links.select(F.inline(ends)).groupBy("node")
+    between = nodes.agg(F.sum("smaller").alias("smaller"), F.count("*").alias("neighbours"))
+    return between.where("smaller > 0 AND neighbours > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is its smallest node.
 
     Each round points the neighbours of every node to the smallest of them,
     first the larger neighbours and then the smaller ones, which halves long
     chains and never makes more links than there were.  Each round's links are
-    a written table.
+    a written table.  It ends once every node is linked to the smallest of its
+    component and to no other.
     """
     a, b = F.greatest("a", "b"), F.least("a", "b")
     links = written(links.where("a != b").select(a.alias("a"), b.alias("b")).distinct(), "links")
-    state = None
-    while True:
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m"))
         larger = (
@@ -35,10 +46,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("m").alias("b"),
         )
         links = written(smaller.distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))

@@ -245,7 +245,8 @@ def _links_within(members: DataFrame, data_of, block_size: int, link) -> DataFra
 
     def compared(placed: DataFrame, data: DataFrame) -> DataFrame:
         dealt = placed.join(data, "node").select(*keys, "node", "data").repartition(*keys)
-        return dealt.sortWithinPartitions(*keys).mapInArrow(link, "a long, b long")
+        # In order of nodes, a group's links mostly lead to its smallest, where components end up.
+        return dealt.sortWithinPartitions(*keys, "node").mapInArrow(link, "a long, b long")
 
     sizes = _sizes(members, ["group"], block_size).where("size > 1")
     own = F.pmod("node", "blocks").alias("first")
