@@ -7,14 +7,36 @@ from pyspark.sql import functions as F
 
 from caseflow.sources.tables import LINE_ORDER
 
+# About 300 MB of memory in the task that counts them.
+_LINES_PER_TASK = 250_000
+# Cases with more than a hundredth of all lines are very frequent; there are fewer than so many.
+_MOST_FREQUENT = 100
+
 
 def _line_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != LINE_ORDER]
 
 
 def line_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
-    """Each distinct line (all columns equal, null matching null) with its number of copies."""
-    return df.groupBy(*_line_columns(df)).agg(F.count(F.lit(1)).alias(name))
+    """Each distinct line (all columns equal, null matching null) with its number of copies.
+
+    Few lines repeat, so a task that combined its lines before sending them would
+    hold nearly all of them in memory.  Lines are therefore dealt by their content
+    first, to as many tasks as their number asks for, and counted there.  Only
+    the lines of very frequent cases are combined before they are sent; a pass over
+    the case ids, made when this is called, finds those and the number of lines.
+    """
+    columns = _line_columns(df)
+    count = F.count(F.lit(1)).alias(name)
+    found = df.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(case_id, {_MOST_FREQUENT}, 10000)").alias("top")
+    ).first()
+    frequent = [t["item"] for t in found["top"] or [] if t["count"] * _MOST_FREQUENT > found["n"]]
+    is_frequent = F.coalesce(F.col("case_id").isin(frequent), F.lit(False))
+    others = df.where(~is_frequent) if frequent else df
+    n_tasks = found["n"] // _LINES_PER_TASK + 1
+    copies = others.repartition(n_tasks, *columns).groupBy(*columns).agg(count)
+    return copies.unionAll(df.where(is_frequent).groupBy(*columns).agg(count)) if frequent else copies
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:

@@ -90,3 +90,9 @@ def test_department_rollups_aggregate_before_the_join(spark, sf0001):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join")
     assert "Aggregate [city_code" in plan[join_at:]
+
+
+def test_lines_are_dealt_before_they_are_counted(spark, sf0001):
+    # Nearly all lines differ, so counting them where they are read would hold them all in memory.
+    plan = physical(jobs.duplicate_case_lines(spark, sf0001))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
