@@ -41,7 +41,7 @@ def line_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
 
 def distinct_lines(df: DataFrame) -> DataFrame:
     """The table with exact repeated lines collapsed; lines that differ anywhere all stay."""
-    return df.select(*_line_columns(df)).dropDuplicates()
+    return line_copies(df).select(*_line_columns(df))
 
 
 def duplicate_groups(df: DataFrame) -> DataFrame:

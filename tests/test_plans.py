@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from caseflow import jobs
+from caseflow.operators import distinct_lines, duplicate_groups
 from caseflow.plans import overview
 
 
@@ -92,7 +93,8 @@ def test_department_rollups_aggregate_before_the_join(spark, sf0001):
     assert "Aggregate [city_code" in plan[join_at:]
 
 
-def test_lines_are_dealt_before_they_are_counted(spark, sf0001):
-    # Nearly all lines differ, so counting them where they are read would hold them all in memory.
-    plan = physical(jobs.duplicate_case_lines(spark, sf0001))
+@pytest.mark.parametrize("operator", [duplicate_groups, distinct_lines])
+def test_lines_are_dealt_before_they_are_compared(spark, sf0001, operator):
+    # Nearly all lines differ, so comparing them where they are read would hold them all in memory.
+    plan = physical(operator(jobs.cases_table(spark, sf0001)))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
