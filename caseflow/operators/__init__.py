@@ -6,6 +6,7 @@ from caseflow.operators.durations import outcome_duration
 from caseflow.operators.feed import current_state, latest_change, orphan_changes
 from caseflow.operators.lines import (
     conflicting_case_ids,
+    deal_by_case,
     distinct_lines,
     duplicate_groups,
     last_line_per_case,
@@ -18,6 +19,7 @@ __all__ = [
     "count_by",
     "count_rows",
     "current_state",
+    "deal_by_case",
     "distinct_lines",
     "drop_null_rows",
     "duplicate_groups",

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.sources.tables import LINE_ORDER
 
 # About 300 MB of memory in the task that counts them.
 _LINES_PER_TASK = 250_000
-# Cases with more than a hundredth of all lines are very frequent; there are fewer than so many.
+# Cases with more than a hundredth of all lines, or more than a task should hold, are very
+# frequent.  So many of them are looked for at most.
 _MOST_FREQUENT = 100
 
 
@@ -17,6 +18,33 @@ def _line_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != LINE_ORDER]
 
 
+def _frequent_cases(df: DataFrame) -> tuple[int, list[int]]:
+    """The number of rows, and the ids of very frequent cases."""
+    found = df.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(case_id, {_MOST_FREQUENT}, 10000)").alias("top")
+    ).first()
+    most = min(found["n"] / _MOST_FREQUENT, _LINES_PER_TASK)
+    return found["n"], [t["item"] for t in found["top"] or [] if t["count"] > most]
+
+
+def deal_by_case(rows: DataFrame, order: Column, *within: Column) -> DataFrame:
+    """The rows that can be a case's last in ``order``, those of each case in one task.
+
+    Grouping the result by ``case_id`` needs no further shuffle.  Few rows share a case,
+    so combining them where they are read would sort nearly all of them there and
+    save little.  They are sent as they are instead, and only very frequent cases are
+    reduced first, to the last row of each case and ``within``; a pass over the case
+    ids, made when this is called, finds those.
+    """
+    _, frequent = _frequent_cases(rows)
+    if frequent:
+        is_frequent = F.coalesce(F.col("case_id").isin(frequent), F.lit(False))
+        last = F.max_by(F.struct(*rows.columns), order).alias("_last")
+        reduced = rows.where(is_frequent).groupBy("case_id", *within).agg(last).select("_last.*")
+        rows = rows.where(~is_frequent).unionByName(reduced)
+    return rows.repartition("case_id")
+
+
 def line_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
     """Each distinct line (all columns equal, null matching null) with its number of copies.
 
@@ -28,13 +56,10 @@ def line_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
     """
     columns = _line_columns(df)
     count = F.count(F.lit(1)).alias(name)
-    found = df.agg(
-        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(case_id, {_MOST_FREQUENT}, 10000)").alias("top")
-    ).first()
-    frequent = [t["item"] for t in found["top"] or [] if t["count"] * _MOST_FREQUENT > found["n"]]
+    n_lines, frequent = _frequent_cases(df)
     is_frequent = F.coalesce(F.col("case_id").isin(frequent), F.lit(False))
     others = df.where(~is_frequent) if frequent else df
-    n_tasks = found["n"] // _LINES_PER_TASK + 1
+    n_tasks = n_lines // _LINES_PER_TASK + 1
     copies = others.repartition(n_tasks, *columns).groupBy(*columns).agg(count)
     return copies.unionAll(df.where(is_frequent).groupBy(*columns).agg(count)) if frequent else copies
 

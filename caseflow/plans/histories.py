@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.parsing import age_band, age_years, leading_date, readable_date, upper_sex
-from caseflow.operators.feed import current_state
-from caseflow.operators.lines import last_line_per_case
+from caseflow.operators.feed import STATE_COLUMNS, current_state
+from caseflow.operators.lines import deal_by_case, last_line_per_case
 from caseflow.plans.feed import STATE_SQL
 from caseflow.plans.sql_text import age_sql, band_sql, leading_date_sql
 from caseflow.schema import DECEASED, HOSPITAL, INTENSIVE_CARE, RECOVERED
+from caseflow.sources.tables import LINE_ORDER
 
 HOME = "Casa"
 # The values that the national surveillance system uses.
@@ -39,23 +40,43 @@ def curated_cases(cases: DataFrame, updates: DataFrame, municipalities: DataFram
     (null for unknown codes), codes take one spelling or become null, and dates
     are read in both forms that the export uses.  ``cases`` must carry ``_line_order``.
     """
-    line = ["notified_at", "city_code", "age", "sex", "case_type", "diagnosed_at", "ethnic_group"]
-    state = current_state(cases, updates, extra_line_columns=line)
+    state = {
+        "care_status": _uniform("care_status", CARE_STATUSES),
+        "health_status": _uniform("health_status", HEALTH_STATUSES),
+        "recovered_at": readable_date("recovered_at"),
+        "died_at": readable_date("died_at"),
+    }
+    line = {
+        "notified_at": readable_date("notified_at"),
+        "city_code": F.col("city_code"),
+        "age": age_years("age"),
+        "sex": _uniform("sex", SEXES),
+        "case_type": F.col("case_type"),
+        "diagnosed_at": readable_date("diagnosed_at"),
+        "ethnic_group": F.col("ethnic_group"),
+    }
+    # Texts are read first: dates and numbers take less room than they do while cases are put together.
+    lines = cases.select("case_id", LINE_ORDER, *[c.alias(name) for name, c in (state | line).items()])
+    current = current_state(
+        deal_by_case(lines, F.col(LINE_ORDER)),
+        deal_by_case(updates.withColumns(state), F.struct("published_at", "update_id")),
+        extra_line_columns=list(line),
+    )
     places = municipalities.select("city_code", "city_name", "department_name")
-    return state.join(places, "city_code", "left").select(
+    return current.join(places, "city_code", "left").select(
         "case_id",
-        readable_date("notified_at").alias("notified_date"),
+        F.col("notified_at").alias("notified_date"),
         "city_code",
         "city_name",
         "department_name",
-        _uniform("care_status", CARE_STATUSES).alias("care_status"),
-        _uniform("health_status", HEALTH_STATUSES).alias("health_status"),
-        age_years("age").alias("age"),
-        _uniform("sex", SEXES).alias("sex"),
+        "care_status",
+        "health_status",
+        "age",
+        "sex",
         "case_type",
-        readable_date("diagnosed_at").alias("diagnosis_date"),
-        readable_date("recovered_at").alias("recovery_date"),
-        readable_date("died_at").alias("death_date"),
+        F.col("diagnosed_at").alias("diagnosis_date"),
+        F.col("recovered_at").alias("recovery_date"),
+        F.col("died_at").alias("death_date"),
         "ethnic_group",
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import (
     conflicting_case_ids,
     current_state,
+    deal_by_case,
     distinct_lines,
     duplicate_groups,
     exclusive_prefix_max,
@@ -91,6 +92,17 @@ def test_last_line_and_current_state(spark):
     assert (state[2].care_status, state[2].update_id, state[2].updated_at) == ("Recuperado", None, None)
 
 
+def test_dealing_keeps_rare_cases_whole_and_frequent_ones_last(spark):
+    # Made-up lines: case 7 has half of them, others come once or twice, one id is missing.
+    ids = [7] * 200 + [*range(1000, 1195), 1000, 1001, None, None]
+    rows = [(case_id, f"text {i}" if i % 3 else None, i) for i, case_id in enumerate(ids)]
+    lines = spark.createDataFrame(rows, "case_id long, care_status string, pos long")
+    dealt = [tuple(r) for r in deal_by_case(lines, F.col("pos")).collect()]
+    assert sorted(dealt, key=lambda r: r[2]) == [r for r in rows if r[0] != 7 or r[2] == 199]
+    per_half = [r for r in deal_by_case(lines, F.col("pos"), F.col("pos") < 100).collect() if r.case_id == 7]
+    assert sorted(r.pos for r in per_half) == [99, 199]
+
+
 def test_top_k_ties_and_nulls(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("c",)], "d string")
     assert [tuple(r) for r in top_k(count_by(df, "d"), "d", 3).collect()] == [("c", 2), ("a", 1), ("b", 1)]

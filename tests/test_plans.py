@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from caseflow import jobs
 from caseflow.operators import distinct_lines, duplicate_groups
-from caseflow.plans import overview
+from caseflow.plans import histories, overview
 
 
 def physical(df) -> str:
@@ -98,3 +100,14 @@ def test_lines_are_dealt_before_they_are_compared(spark, sf0001, operator):
     # Nearly all lines differ, so comparing them where they are read would hold them all in memory.
     plan = physical(operator(jobs.cases_table(spark, sf0001)))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_curated_cases_are_put_together_only_where_they_meet(spark, sf0001):
+    # Few lines share a case, so combining them where they are read would sort them all there.
+    df = histories.curated_cases(
+        jobs.cases_table(spark, sf0001, with_order=True),
+        jobs.updates_table(spark, sf0001),
+        jobs.municipalities_table(spark, sf0001),
+    )
+    shuffles = re.findall(r"Exchange hashpartitioning\(case_id.*", physical(df))
+    assert len(shuffles) == 2 and all("REPARTITION_BY_COL" in shuffle for shuffle in shuffles)
