Send lines and changes once (daily_hospital_occupancy)

Symptom: the query shuffled about three times as much as the tables it reads.
Evidence: changes were sent by case and day, lines by case, and then all of them once more by case to be put in order; that last step alone was 56 of 183 MB.
Fix: lines and changes are both dealt by case and meet in a join that needs no further shuffle; only the dates, ids and hospital statuses that count are sent, not the texts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 554 -> 422 s, shuffle 1.83 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.51 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 705 -> 159 MB; at 6 GB of input CPU 1747 -> 1532 s, shuffle 10.96 -> 6.73 GB, spill 4.30 -> 0.00 GB, read 2.20 -> 3.07 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 438 -> 401 s, shuffle 1.81 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.51 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 705 -> 159 MB.

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.parsing import leading_date, milestone_date
 from caseflow.operators.calendar_grid import on_every_day
-from caseflow.operators.lines import last_line_per_case
+from caseflow.operators.lines import deal_by_case, last_line_per_case
 from caseflow.plans.sql_text import date_sql, leading_date_sql
 from caseflow.schema import HOSPITAL, INTENSIVE_CARE
+from caseflow.sources.tables import LINE_ORDER
+
+_NO_ID = -(2**63)
 
 
 def _lines_per_day(cases: DataFrame, municipalities: DataFrame, place: str) -> DataFrame:
@@ -104,47 +107,47 @@ def daily_hospital_occupancy(
     A case counts from its notification date on, with the status of its latest
     change published by the end of each day, or of its line before any change.
     Cases without a readable notification date or a known municipality are left
-    out.  Each stretch of days under one status adds a case on its first day and
-    takes it away after its last; running totals of these give the occupancy.
+    out.  A case is added on its notification date, and each change moves it from one
+    status to the next; running totals of these moves give the occupancy.
 
     ``cases`` must carry ``_line_order``.
     """
-    lines = last_line_per_case(cases, ["care_status", "city_code", "notified_at"]).select(
-        "case_id", "care_status", "city_code", leading_date("notified_at").alias("notified")
-    )
-    changes = (
-        updates.groupBy("case_id", F.to_date("published_at").alias("changed"))
-        .agg(F.max_by(F.struct("care_status"), F.struct("published_at", "update_id")).alias("last"))
-        .select("case_id", "changed", "last.care_status")
+    # Lines and changes without an id make up one case, so they take an id that no case has.
+    case_id = F.coalesce("case_id", F.lit(_NO_ID)).alias("case_id")
+    # All other statuses count alike, so their texts are left behind.
+    in_hospital = F.when(F.col("care_status").isin(HOSPITAL, INTENSIVE_CARE), F.col("care_status"))
+    reported = cases.select(
+        case_id, "city_code", leading_date("notified_at").alias("notified"), in_hospital.alias("reported"), LINE_ORDER
     )
-    # The line, which has no date of change, stands before the changes of its case.
+    lines = last_line_per_case(deal_by_case(reported, F.col(LINE_ORDER)), ["reported", "city_code", "notified"])
+    published = updates.select(case_id, "published_at", "update_id", in_hospital.alias("care_status"))
+    in_time = F.struct("published_at", "update_id")
+    changed = F.to_date("published_at").alias("changed")
     in_order = Window.partitionBy("case_id").orderBy("changed")
-    stretches = (
-        lines.unionByName(changes, allowMissingColumns=True)
-        .select(
-            F.first("city_code").over(in_order).alias("city_code"),
-            F.first("notified").over(in_order).alias("notified"),
-            "care_status",
-            "changed",
-            F.lead("changed").over(in_order).alias("next_change"),
-        )
-        .where(F.col("notified").isNotNull())
-        .select(
-            "city_code",
-            "care_status",
-            F.greatest("changed", "notified").alias("first"),
-            F.when(F.col("next_change").isNotNull(), F.greatest("next_change", "notified")).alias("next"),
-        )
+    changes = (
+        deal_by_case(published, in_time, changed)
+        .groupBy("case_id", changed)
+        .agg(F.max_by(F.struct("care_status"), in_time).alias("new"))
+        .withColumn("old", F.lag("new").over(in_order))
     )
-    event = lambda day, sign: F.struct(
-        F.col(day).alias("day"),
+    # Lines and changes were dealt by case, so they meet without being sent once more.
+    # The first change of a case replaces the status of its line.
+    is_first = F.col("old").isNull()
+    old = F.when(is_first, F.col("reported")).otherwise(F.col("old.care_status"))
+    having = lambda status, name: F.when(status == name, 1).otherwise(0)
+    event = lambda day, new, old: F.struct(
+        day.alias("day"),
         *[
-            F.when(F.col("care_status") == status, sign).otherwise(0).alias(name)
+            (having(new, status) - having(old, status)).alias(name)
             for name, status in (("n_hospital", HOSPITAL), ("n_icu", INTENSIVE_CARE))
         ],
     )
+    notified = event(F.when(is_first, F.col("notified")), F.col("reported"), F.lit(None))
+    day = F.when(F.col("changed").isNotNull(), F.greatest("changed", "notified"))
     per_code = (
-        stretches.select("city_code", F.inline(F.array(event("first", 1), event("next", -1))))
+        lines.where(F.col("notified").isNotNull())
+        .join(changes, "case_id", "left")
+        .select("city_code", F.inline(F.array(notified, event(day, F.col("new.care_status"), old))))
         .where(F.col("day").isNotNull())
         .groupBy("city_code", "day")
         .agg(F.sum("n_hospital").alias("n_hospital"), F.sum("n_icu").alias("n_icu"))

@@ -8,7 +8,7 @@ import pytest
 
 from caseflow import jobs
 from caseflow.operators import distinct_lines, duplicate_groups
-from caseflow.plans import histories, overview
+from caseflow.plans import histories, overview, surveillance
 
 
 def physical(df) -> str:
@@ -102,9 +102,10 @@ def test_lines_are_dealt_before_they_are_compared(spark, sf0001, operator):
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
 
 
-def test_curated_cases_are_put_together_only_where_they_meet(spark, sf0001):
+@pytest.mark.parametrize("report", [histories.curated_cases, surveillance.daily_hospital_occupancy])
+def test_cases_are_put_together_only_where_they_meet(spark, sf0001, report):
     # Few lines share a case, so combining them where they are read would sort them all there.
-    df = histories.curated_cases(
+    df = report(
         jobs.cases_table(spark, sf0001, with_order=True),
         jobs.updates_table(spark, sf0001),
         jobs.municipalities_table(spark, sf0001),

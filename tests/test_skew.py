@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow import jobs
-from caseflow.plans import feed, histories, quality
+from caseflow.plans import feed, histories, quality, surveillance
 from caseflow.sources.tables import table_path
 from tests.helpers import duck, mismatches
 
@@ -26,6 +26,7 @@ HOT_KEY_JOBS = [
     (jobs.status_transitions, feed.STATUS_TRANSITIONS_SQL),
     (jobs.hospitalised_by_department, feed.HOSPITALISED_BY_DEPARTMENT_SQL),
     (jobs.curated_case_table, histories.CURATED_CASES_SQL),
+    (jobs.daily_hospital_occupancy, surveillance.DAILY_HOSPITAL_OCCUPANCY_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caseflow import jobs
 from caseflow.plans import linkage, surveillance
 from caseflow.schema import RAW_CASE_SCHEMA, UPDATE_SCHEMA
+from caseflow.sources.tables import LINE_ORDER
 from caseflow.streaming.runner import read_stream
 from caseflow.streaming.silence import report_silent_cases
 
@@ -39,6 +40,46 @@ def test_later_lines_change_no_forecast(spark, sf0001):
     assert expected(more) == expected(cases)
 
 
+def test_occupancy_follows_each_change(spark):
+    # Made-up cases: 1 has an earlier line and two changes on one day, 2 a change from before its
+    # notification that was delivered twice, 3 an unknown place, 4 no date, and one has no id.
+    rows = [
+        (1, "Hospital UCI", 10, "2020-05-01"),
+        (1, "Hospital", 10, "2020-05-01"),
+        (2, "Casa", 10, "2020-05-03"),
+        (3, "Hospital", 99, "2020-05-01"),
+        (4, "Hospital", 10, "-   -"),
+        (None, "Casa", 20, "2020-05-02"),
+    ]
+    lines = spark.createDataFrame(
+        [(*row, ("file", i)) for i, row in enumerate(rows)],
+        "case_id long, care_status string, city_code long, notified_at string, "
+        f"{LINE_ORDER} struct<file: string, row: long>",
+    )
+    changes = spark.createDataFrame(
+        [
+            (1, 1, dt.datetime(2020, 5, 2, 10), "Casa"),
+            (2, 1, dt.datetime(2020, 5, 2, 12), "Hospital UCI"),
+            (3, 1, dt.datetime(2020, 5, 4), None),
+            (4, 2, dt.datetime(2020, 5, 1), "Hospital"),
+            (4, 2, dt.datetime(2020, 5, 1), "Hospital"),
+            (5, 2, dt.datetime(2020, 5, 5), "Recuperado"),
+            (6, None, dt.datetime(2020, 5, 3), "Hospital UCI"),
+            (7, 50, dt.datetime(2020, 5, 9), "Hospital"),
+        ],
+        "update_id long, case_id long, published_at timestamp_ntz, care_status string",
+    )
+    places = spark.createDataFrame([(10, "North"), (20, "South")], "city_code long, department_name string")
+    occupied: dict = {"North": [], "South": []}
+    for r in surveillance.daily_hospital_occupancy(lines, changes, places).orderBy("day").collect():
+        occupied[r.department_name].append((r.day.day, r.n_hospital, r.n_icu))
+    assert occupied == {
+        "North": [(1, 1, 0), (2, 0, 1), (3, 1, 1), (4, 1, 0), (5, 0, 0)],
+        "South": [(1, 0, 0), (2, 0, 0), (3, 0, 1), (4, 0, 1), (5, 0, 1)],
+    }
+    assert surveillance.daily_hospital_occupancy(lines.limit(0), changes, places).count() == 0
+
+
 def test_totals_from_new_files(spark, sf001, tmp_path):
     cases, places = jobs.cases_table(spark, sf001), jobs.municipalities_table(spark, sf001)
     files, work = str(tmp_path / "files"), str(tmp_path / "work")
