@@ -9,6 +9,8 @@ from caseflow.sources.tables import LINE_ORDER
 
 # About 300 MB of memory in the task that counts them.
 _LINES_PER_TASK = 250_000
+# Lines and changes that meet by case are narrower: about 150 MB of memory.
+_DEALT_PER_TASK = 500_000
 # Cases with more than a hundredth of all lines, or more than a task should hold, are very
 # frequent.  So many of them are looked for at most.
 _MOST_FREQUENT = 100
@@ -27,22 +29,30 @@ def _frequent_cases(df: DataFrame) -> tuple[int, list[int]]:
     return found["n"], [t["item"] for t in found["top"] or [] if t["count"] > most]
 
 
-def deal_by_case(rows: DataFrame, order: Column, *within: Column) -> DataFrame:
-    """The rows that can be a case's last in ``order``, those of each case in one task.
+def _reduce_frequent(rows: DataFrame, order: Column, *within: Column) -> tuple[int, DataFrame]:
+    """The number of rows, and the rows, of very frequent cases only the last per ``within``."""
+    n_rows, frequent = _frequent_cases(rows)
+    if not frequent:
+        return n_rows, rows
+    is_frequent = F.coalesce(F.col("case_id").isin(frequent), F.lit(False))
+    last = F.max_by(F.struct(*rows.columns), order).alias("_last")
+    reduced = rows.where(is_frequent).groupBy("case_id", *within).agg(last).select("_last.*")
+    return n_rows, rows.where(~is_frequent).unionByName(reduced)
+
+
+def deal_by_case(lines: DataFrame, changes: DataFrame, *within: Column) -> tuple[DataFrame, DataFrame]:
+    """Lines and changes with those of each case in one task, ready to be grouped and joined by ``case_id``.
 
-    Grouping the result by ``case_id`` needs no further shuffle.  Few rows share a case,
-    so combining them where they are read would sort nearly all of them there and
-    save little.  They are sent as they are instead, and only very frequent cases are
-    reduced first, to the last row of each case and ``within``; a pass over the case
-    ids, made when this is called, finds those.
+    Few rows share a case, so combining them where they are read would sort nearly all
+    of them there and save little.  They are sent as they are instead, to as many tasks
+    as their number asks for.  Only very frequent cases are reduced first, to their last
+    line and their last change per ``within``; a pass over the case ids of either table,
+    made when this is called, finds those.  ``lines`` must carry ``_line_order``.
     """
-    _, frequent = _frequent_cases(rows)
-    if frequent:
-        is_frequent = F.coalesce(F.col("case_id").isin(frequent), F.lit(False))
-        last = F.max_by(F.struct(*rows.columns), order).alias("_last")
-        reduced = rows.where(is_frequent).groupBy("case_id", *within).agg(last).select("_last.*")
-        rows = rows.where(~is_frequent).unionByName(reduced)
-    return rows.repartition("case_id")
+    n_lines, lines = _reduce_frequent(lines, F.col(LINE_ORDER))
+    n_changes, changes = _reduce_frequent(changes, F.struct("published_at", "update_id"), *within)
+    n_tasks = (n_lines + n_changes) // _DEALT_PER_TASK + 1
+    return lines.repartition(n_tasks, "case_id"), changes.repartition(n_tasks, "case_id")
 
 
 def line_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:

@@ -57,11 +57,7 @@ def curated_cases(cases: DataFrame, updates: DataFrame, municipalities: DataFram
     }
     # Texts are read first: dates and numbers take less room than they do while cases are put together.
     lines = cases.select("case_id", LINE_ORDER, *[c.alias(name) for name, c in (state | line).items()])
-    current = current_state(
-        deal_by_case(lines, F.col(LINE_ORDER)),
-        deal_by_case(updates.withColumns(state), F.struct("published_at", "update_id")),
-        extra_line_columns=list(line),
-    )
+    current = current_state(*deal_by_case(lines, updates.withColumns(state)), extra_line_columns=list(line))
     places = municipalities.select("city_code", "city_name", "department_name")
     return current.join(places, "city_code", "left").select(
         "case_id",

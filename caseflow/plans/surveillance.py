@@ -119,14 +119,14 @@ def daily_hospital_occupancy(
     reported = cases.select(
         case_id, "city_code", leading_date("notified_at").alias("notified"), in_hospital.alias("reported"), LINE_ORDER
     )
-    lines = last_line_per_case(deal_by_case(reported, F.col(LINE_ORDER)), ["reported", "city_code", "notified"])
     published = updates.select(case_id, "published_at", "update_id", in_hospital.alias("care_status"))
     in_time = F.struct("published_at", "update_id")
     changed = F.to_date("published_at").alias("changed")
+    reported, published = deal_by_case(reported, published, changed)
+    lines = last_line_per_case(reported, ["reported", "city_code", "notified"])
     in_order = Window.partitionBy("case_id").orderBy("changed")
     changes = (
-        deal_by_case(published, in_time, changed)
-        .groupBy("case_id", changed)
+        published.groupBy("case_id", changed)
         .agg(F.max_by(F.struct("care_status"), in_time).alias("new"))
         .withColumn("old", F.lag("new").over(in_order))
     )

@@ -93,14 +93,17 @@ def test_last_line_and_current_state(spark):
 
 
 def test_dealing_keeps_rare_cases_whole_and_frequent_ones_last(spark):
-    # Made-up lines: case 7 has half of them, others come once or twice, one id is missing.
+    # Made-up rows: case 7 has half of them, others come once or twice, one id is missing.
     ids = [7] * 200 + [*range(1000, 1195), 1000, 1001, None, None]
     rows = [(case_id, f"text {i}" if i % 3 else None, i) for i, case_id in enumerate(ids)]
-    lines = spark.createDataFrame(rows, "case_id long, care_status string, pos long")
-    dealt = [tuple(r) for r in deal_by_case(lines, F.col("pos")).collect()]
-    assert sorted(dealt, key=lambda r: r[2]) == [r for r in rows if r[0] != 7 or r[2] == 199]
-    per_half = [r for r in deal_by_case(lines, F.col("pos"), F.col("pos") < 100).collect() if r.case_id == 7]
-    assert sorted(r.pos for r in per_half) == [99, 199]
+    table = spark.createDataFrame(rows, "case_id long, care_status string, pos long")
+    lines = table.withColumnRenamed("pos", LINE_ORDER)
+    changes = table.withColumnRenamed("pos", "update_id").withColumn("published_at", F.col("update_id") % 2)
+    dealt, dealt_changes = deal_by_case(lines, changes, F.col("update_id") < 100)
+    assert sorted((tuple(r) for r in dealt.collect()), key=lambda r: r[2]) == [
+        r for r in rows if r[0] != 7 or r[2] == 199
+    ]
+    assert sorted(r.update_id for r in dealt_changes.collect()) == [99, *range(199, len(rows))]
 
 
 def test_top_k_ties_and_nulls(spark):

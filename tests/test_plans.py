@@ -7,7 +7,7 @@ import re
 import pytest
 
 from caseflow import jobs
-from caseflow.operators import distinct_lines, duplicate_groups
+from caseflow.operators import distinct_lines, duplicate_groups, lines
 from caseflow.plans import histories, overview, surveillance
 
 
@@ -103,12 +103,12 @@ def test_lines_are_dealt_before_they_are_compared(spark, sf0001, operator):
 
 
 @pytest.mark.parametrize("report", [histories.curated_cases, surveillance.daily_hospital_occupancy])
-def test_cases_are_put_together_only_where_they_meet(spark, sf0001, report):
+def test_cases_are_put_together_only_where_they_meet(spark, sf0001, report, monkeypatch):
     # Few lines share a case, so combining them where they are read would sort them all there.
-    df = report(
-        jobs.cases_table(spark, sf0001, with_order=True),
-        jobs.updates_table(spark, sf0001),
-        jobs.municipalities_table(spark, sf0001),
-    )
-    shuffles = re.findall(r"Exchange hashpartitioning\(case_id.*", physical(df))
-    assert len(shuffles) == 2 and all("REPARTITION_BY_COL" in shuffle for shuffle in shuffles)
+    monkeypatch.setattr(lines, "_DEALT_PER_TASK", 100)
+    cases, updates = jobs.cases_table(spark, sf0001, with_order=True), jobs.updates_table(spark, sf0001)
+    plan = physical(report(cases, updates, jobs.municipalities_table(spark, sf0001)))
+    # The number of tasks follows the number of rows.
+    n_tasks = (cases.count() + updates.count()) // 100 + 1
+    shuffles = re.findall(r"Exchange hashpartitioning\(case_id#\d+L?, (\d+)\), (\w+)", plan)
+    assert shuffles == [(str(n_tasks), "REPARTITION_BY_NUM")] * 2
